@@ -2,6 +2,7 @@
 
 from chartlex.functions.text import (
     WHITESPACE_SPLIT,
+    drop_final_empty,
     split_text_lines,
     tokenize,
     trim_controls,
@@ -24,6 +25,7 @@ __all__ = [
     "month_prefix",
     "parse_float32",
     "report_sentence",
+    "drop_final_empty",
     "split_text_lines",
     "strip_quotes",
     "tokenize",

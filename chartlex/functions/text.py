@@ -45,5 +45,15 @@ def split_text_lines(text: Column | str) -> Column:
     One final terminator adds no line, so ``"a\\n"`` is one line and ``"a\\n\\n"``
     is two.  An empty document is a single empty line.
     """
-    body = F.regexp_replace(_col(text), r"(?:\r\n|\r|\n)\z", "")
-    return F.split(body, LINE_BREAK, -1)
+    return drop_final_empty(F.split(_col(text), LINE_BREAK, -1))
+
+
+def drop_final_empty(parts: Column | str) -> Column:
+    """Drop the last element of a split when it is empty and not the only one.
+
+    That element is what a final line terminator leaves behind.  Apply it to a
+    materialized array column: the array is referenced more than once.
+    """
+    a = _col(parts)
+    n = F.size(a)
+    return F.when((n > 1) & (F.element_at(a, -1) == ""), F.slice(a, 1, n - 1)).otherwise(a)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlex.functions.text import split_text_lines, tokenize, trim_controls
+from chartlex.functions.text import LINE_BREAK, drop_final_empty, tokenize, trim_controls
 from chartlex.operators.aggregates import count_by_key, merge_counts
 from chartlex.operators.tokens import explode_tokens, word_tokens
 from chartlex.sources.tables import read_table
@@ -27,8 +27,12 @@ def word_count_per_file(lines: DataFrame, text: str = "value", file: str = "file
 
 
 def document_lines(documents: DataFrame, text: str = "text") -> DataFrame:
-    """One row per line of each non-null document (LF, CR and CRLF end a line)."""
-    return documents.select(F.explode(split_text_lines(text)).alias("value"))
+    """One row per line of each non-null document (LF, CR and CRLF end a line).
+
+    The split is materialized first, so that the final-terminator rule reuses it.
+    """
+    parts = documents.select(F.split(text, LINE_BREAK, -1).alias("_parts"))
+    return parts.select(F.explode(drop_final_empty("_parts")).alias("value"))
 
 
 def word_count_documents(documents: DataFrame, text: str = "text") -> DataFrame:
