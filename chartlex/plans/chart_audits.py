@@ -243,7 +243,7 @@ def partial_summary_job(spark: SparkSession, base: str) -> DataFrame:
                            "danceability", "name", "ingest_seq")
 
 
-# ---- reference SQL (DuckDB) over the same tables ------------------------------------
+# ---- the same results stated in SQL (DuckDB), used to test the jobs ----------------
 
 _CHARTED = "country IS NOT NULL AND snapshot_date IS NOT NULL"
 _MONTH = "strftime(snapshot_date, '%Y-%m')"

@@ -223,7 +223,7 @@ def top_titles_per_market_month_job(spark: SparkSession, base: str) -> DataFrame
     return top_titles_per_market_month(_entries(spark, base))
 
 
-# ---- reference SQL (DuckDB) over the same tables ------------------------------------
+# ---- the same results stated in SQL (DuckDB), used to test the jobs ----------------
 
 _POSITIVE = "danceability > 0 AND NOT isnan(danceability)"
 

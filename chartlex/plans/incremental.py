@@ -174,7 +174,7 @@ def monthly_chart_report_upsert_job(spark: SparkSession, base: str) -> DataFrame
     return read_report_table(spark, root)
 
 
-# ---- reference SQL (DuckDB) over the same tables ------------------------------------
+# ---- the same results stated in SQL (DuckDB), used to test the jobs ----------------
 
 MERGE_SUMMARIES_SQL = MERGED_SUMMARY_SQL
 MONTHLY_CHART_REPORT_INCREMENTAL_SQL = MONTHLY_CHART_REPORT_SQL

@@ -119,7 +119,7 @@ def merge_word_counts(parts: DataFrame) -> DataFrame:
     return merge_counts(parts, ["word"])
 
 
-# ---- reference SQL (DuckDB) over the same tables ------------------------------------
+# ---- the same results stated in SQL (DuckDB), used to test the jobs ----------------
 
 # Trim U+0000..U+0020 at both ends, then split at runs of space, TAB, LF, VT, FF and CR.
 _TOKENS = r"""string_split_regex(regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+\z', '', 'g'),

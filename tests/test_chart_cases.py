@@ -158,12 +158,12 @@ def test_typed_rows_and_idempotent_ingest(spark, tmp_path):
     assert [(r.line_no, r.reason) for r in bad] == [(5, "bad_score")]
 
 
-def reference_split(line: str) -> list[str]:
+def split_by_quote_parity(line: str) -> list[str]:
     """The chart job's own rule: split at commas followed by an even number of quotes."""
     return re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', line)
 
 
-def test_csv_fields_match_reference_split_and_csv_unquoting(spark):
+def test_csv_fields_match_quote_parity_split_and_csv_unquoting(spark):
     import csv
     import io
 
@@ -183,7 +183,7 @@ def test_csv_fields_match_reference_split_and_csv_unquoting(spark):
                     F.transform(csv_fields("line"), unquote_field).alias("vals")).collect()
     for r in out:
         line, fields = lines[r.i]
-        assert list(r.raw) == reference_split(line), line
+        assert list(r.raw) == split_by_quote_parity(line), line
         assert list(r.vals) == next(csv.reader(io.StringIO(line)), [""]), line
         assert list(r.vals) == fields
 
