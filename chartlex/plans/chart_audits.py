@@ -247,7 +247,7 @@ def partial_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 _CHARTED = "country IS NOT NULL AND snapshot_date IS NOT NULL"
 _MONTH = "strftime(snapshot_date, '%Y-%m')"
-_POSITIVE = "danceability > 0 AND NOT isnan(danceability)"
+_POSITIVE = "danceability > 0 AND (isfinite(danceability) OR isinf(danceability))"
 
 CHART_LOAD_AUDIT_SQL = """
 SELECT source_file, count(*)::BIGINT AS n_rows, count(DISTINCT ingest_seq)::BIGINT AS n_unique,
@@ -329,7 +329,7 @@ GROUP BY track_id, country"""
 GROUP_MAX_SQL = f"""
 SELECT country, {_MONTH} AS month,
        coalesce(max(danceability) FILTER (WHERE {_POSITIVE}), 0)::FLOAT AS max_score,
-       max(danceability) FILTER (WHERE NOT isnan(danceability))::FLOAT AS true_max
+       max(danceability) FILTER (WHERE isfinite(danceability) OR isinf(danceability))::FLOAT AS true_max
 FROM chart_entries WHERE {_CHARTED} GROUP BY ALL"""
 
 GROUP_ARGMAX_SQL = f"""

@@ -225,7 +225,7 @@ def top_titles_per_market_month_job(spark: SparkSession, base: str) -> DataFrame
 
 # ---- the same results stated in SQL (DuckDB), used to test the jobs ----------------
 
-_POSITIVE = "danceability > 0 AND NOT isnan(danceability)"
+_POSITIVE = "danceability > 0 AND (isfinite(danceability) OR isinf(danceability))"
 
 
 def _report_sql(keys: str, where: str, extra: str = "", source: str = "chart_entries") -> str:
@@ -265,7 +265,7 @@ MONTHLY_REPORT_DEDUP_SQL = _report_sql(
 
 
 def _feature_sql(m: str) -> str:
-    pos = f"{m} > 0 AND NOT isnan({m})"
+    pos = f"{m} > 0 AND (isfinite({m}) OR isinf({m}))"
     return f"""
 SELECT country, strftime(snapshot_date, '%Y-%m') AS month, '{m}' AS measure,
        coalesce(arg_min(replace(name, '"', ''), (-{m}, ingest_seq, replace(name, '"', '')))
