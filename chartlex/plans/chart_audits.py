@@ -128,8 +128,13 @@ def distinct_tracks_per_country_month(entries: DataFrame) -> DataFrame:
 
 
 def chart_entries_dedup(entries: DataFrame) -> DataFrame:
-    """One row per set of identical rows; re-delivered copies share ``ingest_seq``."""
-    return entries.distinct()
+    """One row per set of identical rows; re-delivered copies share ``ingest_seq``.
+
+    Rows are hashed on all columns (a hash aggregate, no sort), which keeps
+    every row that differs from the others in any column.
+    """
+    cols = ["ingest_seq"] + [c for c in entries.columns if c != "ingest_seq"]
+    return entries.select(*cols).distinct()
 
 
 def write_chart_entries_dedup(entries: DataFrame, path: str) -> None:
@@ -303,7 +308,7 @@ SELECT country, {_MONTH} AS month, count(DISTINCT track_id)::BIGINT AS n_tracks,
        count(*)::BIGINT AS n_rows
 FROM chart_entries WHERE {_CHARTED} GROUP BY ALL"""
 
-CHART_ENTRIES_DEDUP_SQL = "SELECT DISTINCT * FROM chart_entries"
+CHART_ENTRIES_DEDUP_SQL = "SELECT DISTINCT ingest_seq, * EXCLUDE (ingest_seq) FROM chart_entries"
 
 STRIP_QUOTES_SQL = """
 SELECT DISTINCT ingest_seq, replace(name, '"', '') AS name_clean FROM chart_entries"""

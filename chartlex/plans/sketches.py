@@ -21,6 +21,8 @@ HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 # Frequent-items sketch: items tracked per sketch (upper bound 1,000,000).
 TOP_ITEMS_TRACKED = 65_536
+# Sketch groups of the first merge level of the frequent-items tree.
+TOP_SKETCH_FAN_IN = 64
 
 
 def distinct_sketch(df: DataFrame, keys: list[Column | str], value: Column | str,
@@ -70,21 +72,30 @@ def approx_distinct_words(corpus: DataFrame) -> DataFrame:
 
 def approx_top_words(corpus: DataFrame, k: int = 100,
                      items_tracked: int = TOP_ITEMS_TRACKED,
-                     min_share: float = 0.001) -> DataFrame:
+                     min_share: float = 0.001, fan_in: int = TOP_SKETCH_FAN_IN) -> DataFrame:
     """Frequent non-empty tokens with over-estimated counts, from a frequent-items sketch.
 
     ``n_est`` lies between a word's exact count and that count plus the sketch's
     error, which is far below ``min_share`` of all tokens.  Words whose estimate
     does not clear ``min_share`` by more than that error are left out, so every
     returned word is at least that frequent.
+
+    Sketches are merged as a two-level tree: each task's sketch goes to one of
+    ``fan_in`` groups, and only the ``fan_in`` group sketches meet in the final
+    merge, so no single task receives a sketch from every input split.
     """
     words = word_tokens(corpus).where(F.col("word") != "")
-    agg = words.agg(F.call_function("approx_top_k", F.col("word"), F.lit(k),
-                                    F.lit(items_tracked)).alias("_top"),
-                    F.count(F.lit(1)).alias("_total"))
+    tagged = words.select("word", F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_g"))
+    groups = tagged.groupBy("_g").agg(
+        F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(items_tracked)).alias("_s"),
+        F.count(F.lit(1)).alias("_n"))
+    merged = groups.agg(
+        F.call_function("approx_top_k_combine", F.col("_s"), F.lit(items_tracked)).alias("_s"),
+        F.sum("_n").alias("_total"))
+    top = F.call_function("approx_top_k_estimate", F.col("_s"), F.lit(k))
     # Frequent-items sketches over-count by at most 3.5 / (tracked items) of all items.
     slack = 3.5 / items_tracked
-    rows = agg.select("_total", F.explode("_top").alias("_t"))
+    rows = merged.select("_total", F.explode(top).alias("_t"))
     floor = (F.lit(min_share + slack) * F.col("_total"))
     return rows.where(F.col("_t.count") >= floor).select(
         F.col("_t.item").alias("word"), F.col("_t.count").cast("bigint").alias("n_est"))

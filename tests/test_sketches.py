@@ -59,14 +59,15 @@ def test_top_words_bounds(spark, sf001, odd):
         corpus = read_table(spark, folder, "corpus_lines")
         exact = {r.word: r.n for r in word_count(corpus).collect() if r.word != ""}
         total = sum(exact.values())
-        got = {r.word: r.n_est for r in sketches.approx_top_words(corpus).collect()}
-        assert len(got) <= 100
-        for w, n in exact.items():
-            if n > 0.01 * total:
-                assert w in got
-        for w, n_est in got.items():
-            assert exact[w] <= n_est <= exact[w] + 0.001 * total
-            assert exact[w] >= 0.001 * total
+        for source in (corpus, corpus.repartition(23)):
+            got = {r.word: r.n_est for r in sketches.approx_top_words(source, fan_in=4).collect()}
+            assert len(got) <= 100
+            for w, n in exact.items():
+                if n > 0.01 * total:
+                    assert w in got
+            for w, n_est in got.items():
+                assert exact[w] <= n_est <= exact[w] + 0.001 * total
+                assert exact[w] >= 0.001 * total
 
 
 def test_distinct_words_within_five_percent(spark, sf001):
