@@ -17,8 +17,9 @@ from chartlex.sources.tables import read_table
 
 # HLL sketch size: 2^14 slots give a relative standard error near 0.8 %.
 HLL_LG_K = 14
-# Rank accuracy of the quantile summaries: relative rank error 1 / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of the quantile summaries: relative rank error 1 / accuracy (0.1 %),
+# ten times inside the 1 % needed, with summaries a tenth the size of the default.
+QUANTILE_ACCURACY = 1_000
 # Frequent-items sketch: items tracked per sketch (upper bound 1,000,000).
 TOP_ITEMS_TRACKED = 65_536
 # Sketch groups of the first merge level of the frequent-items tree.
