@@ -20,7 +20,7 @@ from chartlex.operators.aggregates import (
     partial_summary,
 )
 from chartlex.operators.filters import drop_missing_key
-from chartlex.plans.chart_reports import charted_rows
+from chartlex.plans.chart_reports import charted_rows, label_months, month_start
 from chartlex.sources.tables import read_table, scratch_path
 
 # Lateness threshold of a chart row: received more than 48 hours after the chart day began.
@@ -29,7 +29,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def _month() -> F.Column:
-    return month_bucket("snapshot_date").alias("month")
+    return month_start().alias("month")
 
 
 def chart_load_audit(entries: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def late_chart_rows(entries: DataFrame, late_after_hours: int = LATE_AFTER_HOURS
         F.max("_delay").alias("_max"),
     )
     hours = F.floor(F.col("_max") / F.lit(_MICROS_PER_HOUR)).cast("bigint")
-    return out.select("country", "month", "n_rows", "n_late", hours.alias("max_delay_hours"))
+    return label_months(out).select("country", "month", "n_rows", "n_late",
+                                    hours.alias("max_delay_hours"))
 
 
 def chart_streaks(entries: DataFrame) -> DataFrame:
@@ -123,8 +124,8 @@ def distinct_tracks_per_country_month(entries: DataFrame) -> DataFrame:
     """Exact number of different tracks and of rows per (country, month)."""
     per_track = charted_rows(entries).groupBy("country", _month(), "track_id").agg(
         F.count(F.lit(1)).alias("_n"))
-    return per_track.groupBy("country", "month").agg(
-        F.count(F.lit(1)).alias("n_tracks"), F.sum("_n").cast("bigint").alias("n_rows"))
+    return label_months(per_track.groupBy("country", "month").agg(
+        F.count(F.lit(1)).alias("n_tracks"), F.sum("_n").cast("bigint").alias("n_rows")))
 
 
 def chart_entries_dedup(entries: DataFrame) -> DataFrame:
@@ -229,23 +230,25 @@ def merge_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def group_max_job(spark: SparkSession, base: str) -> DataFrame:
-    return group_max(charted_rows(_entries(spark, base)), ["country", _month()], "danceability")
+    return label_months(group_max(charted_rows(_entries(spark, base)), ["country", _month()],
+                                  "danceability"))
 
 
 def group_argmax_job(spark: SparkSession, base: str) -> DataFrame:
-    return group_argmax(charted_rows(_entries(spark, base)), ["country", _month()],
-                        "danceability", "name", "ingest_seq")
+    return label_months(group_argmax(charted_rows(_entries(spark, base)), ["country", _month()],
+                                     "danceability", "name", "ingest_seq"))
 
 
 def group_mean_job(spark: SparkSession, base: str) -> DataFrame:
-    return group_mean(charted_rows(_entries(spark, base)), ["country", _month()], "danceability")
+    return label_months(group_mean(charted_rows(_entries(spark, base)), ["country", _month()],
+                                   "danceability"))
 
 
 def partial_summary_job(spark: SparkSession, base: str) -> DataFrame:
     """Mergeable summary per (source_file, country, month)."""
-    return partial_summary(charted_rows(_entries(spark, base)),
-                           ["source_file", "country", _month()],
-                           "danceability", "name", "ingest_seq")
+    return label_months(partial_summary(charted_rows(_entries(spark, base)),
+                                        ["source_file", "country", _month()],
+                                        "danceability", "name", "ingest_seq"))
 
 
 # ---- the same results stated in SQL (DuckDB), used to test the jobs ----------------

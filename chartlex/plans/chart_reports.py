@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chartlex.functions.chart import (
     composite_key,
-    float_text,
     month_bucket,
     report_sentence,
     strip_quotes,
@@ -33,6 +32,20 @@ AUDIO_MEASURES = [
 REPORT_COLUMNS = ["top_name", "max_score", "avg_score"]
 
 
+def month_start(day: str = "snapshot_date") -> Column:
+    """First day of the calendar month: a compact grouping key.
+
+    Grouping on this date and writing the ``yyyy-MM`` label only on the
+    aggregated rows avoids formatting a date on every input row.
+    """
+    return F.trunc(F.col(day), "month")
+
+
+def label_months(df: DataFrame, col: str = "month") -> DataFrame:
+    """Replace a month-start date column by its ``yyyy-MM`` label, in place."""
+    return df.withColumn(col, month_bucket(col))
+
+
 def charted_rows(entries: DataFrame) -> DataFrame:
     """Rows that belong to a market chart day: country and snapshot_date known."""
     return entries.where(F.col("country").isNotNull() & F.col("snapshot_date").isNotNull())
@@ -62,8 +75,8 @@ def chart_report(rows: DataFrame, keys: list[Column], score: str = "danceability
 
 def monthly_chart_report(entries: DataFrame) -> DataFrame:
     """Report per (country, month) over rows with a market and a chart day."""
-    return chart_report(charted_rows(entries),
-                        [F.col("country"), month_bucket("snapshot_date").alias("month")])
+    return label_months(chart_report(charted_rows(entries),
+                                     [F.col("country"), month_start().alias("month")]))
 
 
 def weekly_chart_report(entries: DataFrame) -> DataFrame:
@@ -81,8 +94,8 @@ def yearly_chart_report(entries: DataFrame) -> DataFrame:
 def all_markets_monthly_report(entries: DataFrame) -> DataFrame:
     """Report per month with every market pooled (null and empty codes too)."""
     rows = entries.where(F.col("snapshot_date").isNotNull())
-    return chart_report(rows, [month_bucket("snapshot_date").alias("month")],
-                        extra=[F.count(F.lit(1)).alias("n_rows")])
+    return label_months(chart_report(rows, [month_start().alias("month")],
+                                     extra=[F.count(F.lit(1)).alias("n_rows")]))
 
 
 def monthly_report_dedup(entries: DataFrame) -> DataFrame:
@@ -94,8 +107,8 @@ def monthly_report_dedup(entries: DataFrame) -> DataFrame:
     """
     narrow = charted_rows(entries).select(
         "ingest_seq", "country", "snapshot_date", "name", "danceability").distinct()
-    return chart_report(narrow, [F.col("country"), month_bucket("snapshot_date").alias("month")],
-                        extra=[F.count(F.lit(1)).alias("n_rows")])
+    return label_months(chart_report(narrow, [F.col("country"), month_start().alias("month")],
+                                     extra=[F.count(F.lit(1)).alias("n_rows")]))
 
 
 def monthly_report_all_features(entries: DataFrame, measures: list[str] | None = None) -> DataFrame:
@@ -110,7 +123,7 @@ def monthly_report_all_features(entries: DataFrame, measures: list[str] | None =
     for i, m in enumerate(measures):
         aggs.append(best_row(F.col(m), "ingest_seq", "_title").alias(f"_b{i}"))
         aggs.append(F.avg(F.col(m).cast("double")).alias(f"_a{i}"))
-    wide = rows.groupBy("country", month_bucket("snapshot_date").alias("month")).agg(*aggs)
+    wide = label_months(rows.groupBy("country", month_start().alias("month")).agg(*aggs))
     per_measure = []
     for i, m in enumerate(measures):
         top, _, top_score = report_from_best(f"_b{i}")
@@ -208,13 +221,13 @@ def top_titles_per_market_month(entries: DataFrame, k: int = 3) -> DataFrame:
     the best ``k`` tracks per group on each task before the shuffle.
     """
     rows = charted_rows(entries).where(positive_score("danceability"))
-    per_track = rows.groupBy("country", month_bucket("snapshot_date").alias("month"),
+    per_track = rows.groupBy("country", month_start().alias("month"),
                              "track_id").agg(
         best_row("danceability", "ingest_seq", strip_quotes("name")).alias("_b"))
     order = Window.partitionBy("country", "month").orderBy(
         F.col("_b.neg"), F.col("_b.seq"), F.col("track_id"))
     ranked = per_track.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("country", "month", F.col("rank").cast("int").alias("rank"), "track_id",
+    return label_months(ranked).select("country", "month", F.col("rank").cast("int").alias("rank"), "track_id",
                          F.col("_b.label").alias("top_name"),
                          (-F.col("_b.neg")).cast("float").alias("score"))
 

@@ -13,11 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlex.functions.chart import month_bucket
 from chartlex.operators.aggregates import count_by_key, merge_counts, merge_summaries, partial_summary
 from chartlex.operators.tokens import word_tokens
 from chartlex.plans.chart_audits import MERGED_SUMMARY_SQL
-from chartlex.plans.chart_reports import MONTHLY_CHART_REPORT_SQL, _report_sql, charted_rows
+from chartlex.plans.chart_reports import (
+    MONTHLY_CHART_REPORT_SQL,
+    _report_sql,
+    charted_rows,
+    label_months,
+    month_start,
+)
 from chartlex.plans.word_counts import WORD_COUNT_SQL
 from chartlex.sources import batches
 from chartlex.sources.tables import read_table, scratch_path
@@ -26,7 +31,7 @@ REPORT_KEYS = ["country", "month"]
 
 
 def _month():
-    return month_bucket("snapshot_date").alias("month")
+    return month_start().alias("month")
 
 
 # ---- stored per-batch chart summaries ---------------------------------------------
@@ -34,8 +39,8 @@ def _month():
 
 def batch_summaries(entries: DataFrame, batch_col: str = "source_file") -> DataFrame:
     """Partial summary per (batch, country, month) over charted rows."""
-    return partial_summary(charted_rows(entries), [batch_col, "country", _month()],
-                           "danceability", "name", "ingest_seq")
+    return label_months(partial_summary(charted_rows(entries), [batch_col, "country", _month()],
+                                        "danceability", "name", "ingest_seq"))
 
 
 def store_batch_summaries(entries: DataFrame, root: str, batch_col: str = "source_file") -> None:
@@ -87,8 +92,8 @@ def _state_schema_cols() -> list[str]:
 
 def increment_summaries(rows: DataFrame) -> DataFrame:
     """Mergeable summary per (country, month) of increment rows, with ``n_rows``."""
-    return partial_summary(charted_rows(rows), ["country", _month()], "danceability", "name",
-                           "ingest_seq", count_rows=True)
+    return label_months(partial_summary(charted_rows(rows), ["country", _month()], "danceability",
+                                        "name", "ingest_seq", count_rows=True))
 
 
 def latest_version(spark: SparkSession, root: str) -> int:

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlex.functions.chart import month_bucket
 from chartlex.operators.tokens import word_tokens
-from chartlex.plans.chart_reports import charted_rows
+from chartlex.plans.chart_reports import charted_rows, label_months, month_start
 from chartlex.sources.tables import read_table
 
 # HLL sketch size: 2^14 slots give a relative standard error near 0.8 %.
@@ -44,18 +43,18 @@ def estimate(sketch: Column | str) -> Column:
 def approx_distinct_tracks(entries: DataFrame) -> DataFrame:
     """Estimated distinct tracks per (country, month)."""
     rows = charted_rows(entries)
-    sk = distinct_sketch(rows, ["country", month_bucket("snapshot_date").alias("month")], "track_id")
-    return sk.select("country", "month", estimate("sketch").alias("n_tracks_est"))
+    sk = distinct_sketch(rows, ["country", month_start().alias("month")], "track_id")
+    return label_months(sk).select("country", "month", estimate("sketch").alias("n_tracks_est"))
 
 
 def approx_danceability_quantiles(entries: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile of non-NaN danceability per (country, month)."""
     m = F.col("danceability")
     v = F.when(~F.isnan(m), m)
-    out = charted_rows(entries).groupBy("country", month_bucket("snapshot_date").alias("month")).agg(
+    out = charted_rows(entries).groupBy("country", month_start().alias("month")).agg(
         F.percentile_approx(v, [0.5, 0.9], accuracy).alias("_q"),
         F.count(v).alias("n_values"))
-    return out.select("country", "month", F.col("_q")[0].alias("p50"),
+    return label_months(out).select("country", "month", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p90"), "n_values")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from chartlex.functions.chart import month_bucket, strip_quotes
 from chartlex.operators.aggregates import partial_summary
 from chartlex.plans.chart_csv import classify_lines, quarantine_rows, typed_chart_rows
-from chartlex.plans.chart_reports import charted_rows
+from chartlex.plans.chart_reports import charted_rows, label_months, month_start
 from chartlex.plans.word_counts import word_count
 from chartlex.sources.lines import number_lines, with_line_source
 
@@ -76,12 +76,11 @@ def monthly_chart_report_stream(spark: SparkSession, source: str, out: str, chec
     report, with the mean formed from total and count, replaces ``out``.
     """
     entries = _parquet_stream(spark, source, files_per_batch, schema)
-    summary = partial_summary(charted_rows(entries),
-                              ["country", month_bucket("snapshot_date").alias("month")],
+    summary = partial_summary(charted_rows(entries), ["country", month_start().alias("month")],
                               "danceability", "name", "ingest_seq")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        (batch.select("country", "month", "top_name", "max_score",
+        (label_months(batch).select("country", "month", "top_name", "max_score",
                       F.try_divide(F.col("total"), F.col("n")).alias("avg_score"))
               .write.mode("overwrite").parquet(out))
 
