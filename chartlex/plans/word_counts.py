@@ -52,18 +52,30 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 
 
 def corpus_stats(lines: DataFrame, text: str = "value", file: str = "file_path") -> DataFrame:
-    """Per file: lines, blank lines, tokens, distinct tokens and longest line in code points."""
-    with_tokens = lines.select(file, F.col(text).alias("_v"), tokenize(text).alias("_t"))
-    per_line = with_tokens.groupBy(file).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(trim_controls("_v") == "", 1)).alias("n_blank"),
-        F.sum(F.size("_t")).cast("bigint").alias("n_tokens"),
-        F.max(F.char_length("_v")).cast("int").alias("max_line_chars"),
+    """Per file: lines, blank lines, tokens, distinct tokens and longest line in code points.
+
+    One pass: each line is tokenized once, and the line's own figures travel on
+    its first token (every line has at least one).  A first aggregation by
+    (file, word) spreads frequent words over many tasks; a second one by file
+    adds them up.
+    """
+    tokens = lines.select(file, F.col(text).alias("_v"),
+                          F.posexplode(tokenize(text)).alias("_pos", "word"))
+    first = F.col("_pos") == 0
+    # Line figures are evaluated on the line's first token only, not once per token.
+    per_word = tokens.groupBy(file, "word").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(first, 1)).alias("_lines"),
+        F.count(F.when(first & (trim_controls("_v") == ""), 1)).alias("_blank_lines"),
+        F.max(F.when(first, F.char_length("_v"))).alias("_max_chars"),
+    )
+    return per_word.groupBy(file).agg(
+        F.sum("_lines").cast("bigint").alias("n_lines"),
+        F.sum("_blank_lines").cast("bigint").alias("n_blank"),
+        F.sum("_n").cast("bigint").alias("n_tokens"),
+        F.count(F.lit(1)).alias("n_words"),
+        F.max("_max_chars").cast("int").alias("max_line_chars"),
     )
-    distinct_words = (with_tokens.select(file, F.explode("_t").alias("word")).distinct()
-                      .groupBy(file).agg(F.count(F.lit(1)).alias("n_words")))
-    return per_line.join(distinct_words, file).select(
-        file, "n_lines", "n_blank", "n_tokens", "n_words", "max_line_chars")
 
 
 def trimmed_lines(lines: DataFrame) -> DataFrame:
