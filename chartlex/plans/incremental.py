@@ -96,20 +96,25 @@ def increment_summaries(rows: DataFrame) -> DataFrame:
                                         "name", "ingest_seq", count_rows=True))
 
 
-def latest_version(spark: SparkSession, root: str) -> int:
+def _latest(spark: SparkSession, root: str):
+    """``(version, state path)`` of the latest committed version, or ``(0, None)``."""
     log = batches.read_log(spark, f"{root}/applied")
     if log is None:
-        return 0
-    v = log.agg(F.max("version")).first()[0]
-    return int(v or 0)
+        return 0, None
+    row = log.agg(F.max(F.struct("version", "state")).alias("v")).first()[0]
+    return (int(row["version"]), row["state"]) if row else (0, None)
+
+
+def latest_version(spark: SparkSession, root: str) -> int:
+    return _latest(spark, root)[0]
 
 
 def read_report_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The upserted report table at its latest committed version."""
-    v = latest_version(spark, root)
-    if v == 0:
+    _, path = _latest(spark, root)
+    if path is None:
         return None
-    state = spark.read.parquet(f"{root}/state/version={v:08d}")
+    state = spark.read.parquet(path)
     return state.select(*REPORT_KEYS, "top_name", "max_score",
                         F.try_divide(F.col("total"), F.col("n")).alias("avg_score"), "n_rows")
 
@@ -121,30 +126,33 @@ def upsert_increments(rows: DataFrame, root: str,
     An increment is the set of rows of one calendar day of ``received_at``
     (or of ``day``).  Merging is associative and order-free, so all pending days
     are merged in one pass; the result equals applying them one after another.
-    The new state is written as a new version and the applied days are then
-    recorded with it; a day already recorded is never applied again.
-    Returns the version written (or the current one when nothing was pending).
+    The new state is written to a fresh folder, and the applied days are then
+    recorded with the version and that folder; the log is the commit point, so
+    a run that dies before it leaves nothing visible.  A day already recorded
+    is never applied again.  Returns the version written (or the current one
+    when nothing was pending).
     """
     spark = rows.sparkSession
     day_col = day if day is not None else F.to_date("received_at")
     tagged = rows.withColumn("_day", day_col)
     applied = f"{root}/applied"
     pending = batches.pending_batches(tagged, applied, "_day")
-    current = latest_version(spark, root)
+    current, current_path = _latest(spark, root)
     if pending.select("_day").limit(1).count() == 0:
         return current
     inc = increment_summaries(pending.drop("_day"))
-    if current:
-        prev = spark.read.parquet(f"{root}/state/version={current:08d}")
+    if current_path:
+        prev = spark.read.parquet(current_path)
         parts = prev.unionByName(inc)
     else:
         parts = inc
     merged = merge_summaries(parts, REPORT_KEYS, add=["n_rows"])
     state = merged.select(*_state_schema_cols())
     version = current + 1
-    state.write.mode("overwrite").parquet(f"{root}/state/version={version:08d}")
+    path = f"{root}/state/version={version:08d}-{batches.new_run_id()}"
+    state.write.mode("errorifexists").parquet(path)
     (pending.select(F.col("_day").alias("batch")).distinct()
-        .withColumn("version", F.lit(version))
+        .withColumn("version", F.lit(version)).withColumn("state", F.lit(path))
         .write.mode("append").parquet(applied))
     return version
 

@@ -39,8 +39,8 @@ def pending_batches(df: DataFrame, log: str, batch_col: str) -> DataFrame:
 
 
 def write_run(df: DataFrame, path: str, run_id: str) -> None:
-    """Write the rows of one run under ``<path>/run_id=<run_id>``."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/run_id={run_id}")
+    """Write the rows of one run under ``<path>/run_id=<run_id>``, a fresh folder."""
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/run_id={run_id}")
 
 
 def commit_batches(df: DataFrame, log: str, batch_col: str, run_id: str) -> None:
@@ -50,6 +50,18 @@ def commit_batches(df: DataFrame, log: str, batch_col: str, run_id: str) -> None
        .write.mode("append").parquet(log))
 
 
+def is_committed(spark: SparkSession, log: str, batch: str) -> bool:
+    """Whether ``batch`` is already in the commit log."""
+    done = read_log(spark, log)
+    return done is not None and done.where(F.col("batch") == batch).limit(1).count() > 0
+
+
+def commit_batch(spark: SparkSession, log: str, batch: str, run_id: str) -> None:
+    """Append one named batch to the commit log under ``run_id``."""
+    spark.createDataFrame([(batch, run_id)], "batch string, run_id string") \
+        .write.mode("append").parquet(log)
+
+
 def read_committed(spark: SparkSession, path: str, log: str) -> DataFrame | None:
     """Rows of committed runs under ``path`` (without the ``run_id`` column)."""
     done = read_log(spark, log)

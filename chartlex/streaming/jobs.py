@@ -20,6 +20,7 @@ from chartlex.operators.aggregates import partial_summary
 from chartlex.plans.chart_csv import classify_lines, quarantine_rows, typed_chart_rows
 from chartlex.plans.chart_reports import charted_rows, label_months, month_start
 from chartlex.plans.word_counts import word_count
+from chartlex.sources import batches
 from chartlex.sources.lines import number_lines, with_line_source
 
 # Event-time slack of the re-delivery filter; copies of a row share received_at.
@@ -117,20 +118,26 @@ def chart_csv_ingest_stream(spark: SparkSession, landing: str, root: str, checkp
     The watched folder is read with the fixed text schema (one ``value`` per
     line).  Each micro-batch numbers its files' lines, drops line 1 of every
     file, and writes typed rows to ``<root>/typed`` and bad lines with their
-    reason to ``<root>/quarantine``, under a folder named by the batch id, so a
-    batch replayed after a restart replaces its own output.
+    reason to ``<root>/quarantine`` in fresh run folders, then records the
+    micro-batch in ``<root>/ingested``.  A micro-batch replayed after a restart
+    finds itself recorded and writes nothing, so no file is loaded twice.  Read
+    the table with :func:`chartlex.plans.chart_csv.read_ingested`.
     """
     raw = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
            .option("recursiveFileLookup", "true").text(landing))
     src = with_line_source(raw)
+    log = f"{root}/ingested"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
+        name = f"micro-batch-{epoch_id:012d}"
+        if batches.is_committed(spark, log, name):
+            return
         lines = number_lines(batch, landing).withColumnRenamed("value", "line")
         classified = classify_lines(lines)
-        run = f"b{epoch_id:012d}"
-        typed_chart_rows(classified).write.mode("overwrite").parquet(f"{root}/typed/run_id={run}")
-        (quarantine_rows(classified).write.mode("overwrite")
-            .parquet(f"{root}/quarantine/run_id={run}"))
+        run = batches.new_run_id()
+        batches.write_run(typed_chart_rows(classified), f"{root}/typed", run)
+        batches.write_run(quarantine_rows(classified), f"{root}/quarantine", run)
+        batches.commit_batch(spark, log, name, run)
 
     writer = src.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, available_now, interval).start(), available_now)

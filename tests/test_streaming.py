@@ -83,13 +83,13 @@ def test_csv_ingest_stream_matches_batch_ingest(spark, tmp_path):
             fh.write("".join(line + "\n" for line in lines))
         jobs.chart_csv_ingest_stream(spark, landing, root, ck)
     jobs.chart_csv_ingest_stream(spark, landing, root, ck)
-    streamed = spark.read.parquet(f"{root}/typed").drop("run_id")
+    streamed = chart_csv.read_ingested(spark, root)
     table = spark.createDataFrame(
         [(p, i + 1, line) for p, lines in files.items() for i, line in enumerate(lines)],
         "file_path string, line_no bigint, line string")
     batch = chart_csv.typed_chart_rows(chart_csv.classify_lines(table))
     assert normalize(streamed.collect()) == normalize(batch.collect())
-    bad = spark.read.parquet(f"{root}/quarantine").collect()
+    bad = chart_csv.read_ingested(spark, root, "quarantine").collect()
     assert [(r.file_path, r.line_no, r.reason) for r in bad] == [("a/2.csv", 10, "bad_date")]
 
 
