@@ -138,9 +138,12 @@ def chart_entries_dedup(entries: DataFrame) -> DataFrame:
     return entries.select(*cols).distinct()
 
 
-def write_chart_entries_dedup(entries: DataFrame, path: str) -> None:
-    """Write the de-duplicated chart rows as a Parquet table at ``path``."""
-    chart_entries_dedup(entries).write.mode("overwrite").parquet(path)
+def write_chart_entries_dedup(entries: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the de-duplicated chart rows as a Parquet table at ``path``.
+
+    By default ``path`` must not exist yet; ``mode="overwrite"`` replaces it.
+    """
+    chart_entries_dedup(entries).write.mode(mode).parquet(path)
 
 
 def strip_quotes_rows(entries: DataFrame) -> DataFrame:
