@@ -19,6 +19,9 @@ WHITESPACE_SPLIT = r"\s+"
 
 # Line terminators of plain text files: CRLF, a lone CR or a lone LF.
 LINE_BREAK = r"\r\n|\r|\n"
+# CRLF or a lone CR, rewritten to LF before splitting at single LF characters,
+# which the JVM splits without a regular expression.
+_CR_BREAK = r"\r\n?"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,7 +48,12 @@ def split_text_lines(text: Column | str) -> Column:
     One final terminator adds no line, so ``"a\\n"`` is one line and ``"a\\n\\n"``
     is two.  An empty document is a single empty line.
     """
-    return drop_final_empty(F.split(_col(text), LINE_BREAK, -1))
+    return drop_final_empty(split_at_line_breaks(text))
+
+
+def split_at_line_breaks(text: Column | str) -> Column:
+    """Split at every LF, CR and CRLF, keeping empty pieces (including a last one)."""
+    return F.split(F.regexp_replace(_col(text), _CR_BREAK, "\n"), "\n", -1)
 
 
 def drop_final_empty(parts: Column | str) -> Column:

@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlex.functions.text import LINE_BREAK, drop_final_empty, tokenize, trim_controls
+from chartlex.functions.text import (
+    drop_final_empty,
+    split_at_line_breaks,
+    tokenize,
+    trim_controls,
+)
 from chartlex.operators.aggregates import count_by_key, merge_counts
 from chartlex.operators.tokens import explode_tokens, word_tokens
 from chartlex.sources.tables import read_table
@@ -31,7 +36,7 @@ def document_lines(documents: DataFrame, text: str = "text") -> DataFrame:
 
     The split is materialized first, so that the final-terminator rule reuses it.
     """
-    parts = documents.select(F.split(text, LINE_BREAK, -1).alias("_parts"))
+    parts = documents.select(split_at_line_breaks(text).alias("_parts"))
     return parts.select(F.explode(drop_final_empty("_parts")).alias("value"))
 
 
