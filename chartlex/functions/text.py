@@ -37,9 +37,16 @@ def tokenize(text: Column | str) -> Column:
     """Split a line into whitespace-separated tokens.
 
     The result is never empty for a non-null line: a blank line gives ``[""]``.
-    A null line gives null.
+    A null line gives null.  Lines whose only white space is single spaces (the
+    common case) are split at single spaces, which the JVM does without a
+    regular expression; the result is the same.
     """
-    return F.split(trim_controls(text), WHITESPACE_SPLIT, -1)
+    line = _col(text)
+    trimmed = trim_controls(line)
+    plain = ~(line.contains("  ") | line.contains("\t") | line.contains("\x0b")
+              | line.contains("\x0c") | line.contains("\r") | line.contains("\n"))
+    return F.when(plain, F.split(trimmed, " ", -1)).otherwise(
+        F.split(trimmed, WHITESPACE_SPLIT, -1))
 
 
 def split_text_lines(text: Column | str) -> Column:
