@@ -157,3 +157,54 @@ def test_report_lines_and_sorted_text_match_plain_rendering(spark, folder):
     text = open(os.path.join(out, parts[0]), encoding="utf-8").read()
     keyed = sorted(((f"{c}_{m}", s) for (c, m), s in want.items()), key=lambda kv: kv[0].encode())
     assert text == "".join(f"{k}\t{s}\n" for k, s in keyed)
+
+
+def _unquote(field):
+    if field is None:
+        return None
+    if len(field) >= 2 and field.startswith('"') and field.endswith('"'):
+        return field[1:-1].replace('""', '"')
+    return field
+
+
+def _typed(name, text):
+    import datetime as dt
+
+    from chartlex.plans.chart_csv import BOOL_FIELDS, DATE_FIELDS, FLOAT_FIELDS, INT_FIELDS
+    if text is None:
+        return None
+    if name in INT_FIELDS:
+        t = text.strip()
+        return int(t) if re.fullmatch(r"[+-]?\d+", t) and -2**31 <= int(t) < 2**31 else None
+    if name in FLOAT_FIELDS:
+        return parse_score(text)
+    if name in BOOL_FIELDS:
+        return {"true": True, "false": False}.get(text.strip().lower())
+    if name in DATE_FIELDS:
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+            return None
+        try:
+            return dt.date.fromisoformat(text)
+        except ValueError:
+            return None
+    return text
+
+
+def test_typed_ingest_matches_plain_python(spark, folder, tmp_path):
+    from chartlex.sources.csv import CHART_FIELDS
+    want = {}
+    for path, no, line in lines_of(folder):
+        if no == 1 or line in ("", "\r"):
+            continue
+        fields, n, reason = classify(line)
+        if reason:
+            continue
+        vals = [_unquote(fields[i]) if i < n else None for i in range(len(CHART_FIELDS))]
+        want[(path, no)] = tuple(_typed(name, v) for name, v in zip(CHART_FIELDS, vals))
+    root = str(tmp_path / "table")
+    chart_csv.ingest_chart_csv(read_table(spark, folder, "chart_csv_lines"), root)
+    got = {(r.file_path, r.line_no): tuple(r)[2:] for r in chart_csv.read_ingested(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for k, row in want.items():
+        for name, a, b in zip(CHART_FIELDS, got[k], row):
+            assert same_float(a, b) if isinstance(b, float) else a == b, (k, name, a, b)
