@@ -46,13 +46,24 @@ def composite_key(*parts: Column | str, sep: str = "_") -> Column:
     return F.concat(*cols)
 
 
+# Spellings of NaN and infinity that Spark's cast accepts in any letter case; only
+# "NaN" and "Infinity" (with an optional sign) are numbers here.
+_SPECIAL_SPELLINGS = ["nan", "+nan", "-nan", "inf", "+inf", "-inf",
+                      "infinity", "+infinity", "-infinity"]
+
+
 def parse_float32(text: Column | str) -> Column:
     """Parse text as the nearest 32-bit float, or null when it is not a number.
 
     Decimal and exponent forms, an optional sign, ``NaN`` and ``Infinity`` parse;
-    surrounding white space is ignored.
+    surrounding white space and control characters are ignored.  Other letter
+    cases (``nan``, ``inf``, ``INFINITY``) are not numbers.
     """
-    return _col(text).try_cast("float")
+    c = _col(text)
+    trimmed = F.btrim(c, F.lit("".join(chr(i) for i in range(0x21))))
+    other_case = (F.lower(trimmed).isin(_SPECIAL_SPELLINGS)
+                  & ~trimmed.rlike("^[+-]?(NaN|Infinity)$"))
+    return F.when(~other_case, c.try_cast("float"))
 
 
 _SCI = r"^(-?)(\d)(?:\.(\d*))?e([+-]\d+)$"

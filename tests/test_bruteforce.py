@@ -16,8 +16,6 @@ from tests.test_functions import java_float_text
 
 FIELD_SPLIT = re.compile(r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
 JAVA_FLOAT = re.compile(r"^[+-]?(NaN|Infinity|((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[fFdD]?)$")
-SPECIAL = {"inf": math.inf, "+inf": math.inf, "-inf": -math.inf, "infinity": math.inf,
-           "+infinity": math.inf, "-infinity": -math.inf, "nan": math.nan}
 
 
 def parse_score(text):
@@ -28,8 +26,6 @@ def parse_score(text):
     if JAVA_FLOAT.match(t):
         t = t.rstrip("fFdD") if not t.endswith(("NaN", "Infinity")) else t
         return float(np.float32(float(t.replace("Infinity", "inf"))))
-    if t.lower() in SPECIAL:
-        return SPECIAL[t.lower()]
     return None
 
 
