@@ -45,6 +45,18 @@ def word_count_documents(documents: DataFrame, text: str = "text") -> DataFrame:
     return word_count(document_lines(documents, text))
 
 
+def word_count_documents_per_lang(documents: DataFrame, text: str = "text",
+                                  lang: str = "lang") -> DataFrame:
+    """``(lang, word, n)``: token frequencies of the documents of each language.
+
+    Documents are split into lines and tokenized as in :func:`word_count_documents`;
+    a null language forms its own group.
+    """
+    parts = documents.select(lang, split_at_line_breaks(text).alias("_parts"))
+    lines = parts.select(lang, F.explode(drop_final_empty("_parts")).alias("value"))
+    return count_by_key(word_tokens(lines, keep=[lang]), [lang, "word"])
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent non-empty words, ties by ascending byte order; ``rank`` 1..k.
 
@@ -110,6 +122,10 @@ def word_count_documents_job(spark: SparkSession, base: str) -> DataFrame:
     return word_count_documents(read_table(spark, base, "documents"))
 
 
+def word_count_documents_per_lang_job(spark: SparkSession, base: str) -> DataFrame:
+    return word_count_documents_per_lang(read_table(spark, base, "documents"))
+
+
 def top_words_job(spark: SparkSession, base: str) -> DataFrame:
     return top_words(word_count(_corpus(spark, base)))
 
@@ -161,6 +177,15 @@ SELECT word, count(*)::BIGINT AS n
 FROM (SELECT unnest({_TOKENS.format(x='line')}) AS word FROM lines)
 GROUP BY word"""
 
+WORD_COUNT_DOCUMENTS_PER_LANG_SQL = f"""
+WITH lines AS (
+  SELECT lang, unnest(string_split_regex(regexp_replace(text, '(\\r\\n|\\r|\\n)\\z', ''),
+                                         '\\r\\n|\\r|\\n')) AS line
+  FROM documents WHERE text IS NOT NULL)
+SELECT lang, word, count(*)::BIGINT AS n
+FROM (SELECT lang, unnest({_TOKENS.format(x='line')}) AS word FROM lines)
+GROUP BY lang, word"""
+
 TOP_WORDS_SQL = f"""
 SELECT rank::INTEGER AS rank, word, n
 FROM (SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS rank
