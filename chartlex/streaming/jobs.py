@@ -9,6 +9,7 @@ table again.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,10 +134,13 @@ def chart_csv_ingest_stream(spark: SparkSession, landing: str, root: str, checkp
         if batches.is_committed(spark, log, name):
             return
         lines = number_lines(batch, landing).withColumnRenamed("value", "line")
-        classified = classify_lines(lines)
-        run = batches.new_run_id()
-        batches.write_run(typed_chart_rows(classified), f"{root}/typed", run)
-        batches.write_run(quarantine_rows(classified), f"{root}/quarantine", run)
+        classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            run = batches.new_run_id()
+            batches.write_run(typed_chart_rows(classified), f"{root}/typed", run)
+            batches.write_run(quarantine_rows(classified), f"{root}/quarantine", run)
+        finally:
+            classified.unpersist()
         batches.commit_batch(spark, log, name, run)
 
     writer = src.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
