@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlex.operators.sketches import distinct_sketch, estimate
 from chartlex.operators.tokens import word_tokens
 from chartlex.plans.chart_reports import charted_rows, label_months, month_start
 from chartlex.sources.tables import read_table
 
-# HLL sketch size: 2^14 slots give a relative standard error near 0.8 %.
-HLL_LG_K = 14
 # Rank accuracy of the quantile summaries: relative rank error 1 / accuracy (0.1 %),
 # ten times inside the 1 % needed, with summaries a tenth the size of the default.
 QUANTILE_ACCURACY = 1_000
@@ -25,21 +24,6 @@ TOP_ITEMS_TRACKED = 65_536
 TOP_SKETCH_FAN_IN = 64
 
 
-def distinct_sketch(df: DataFrame, keys: list[Column | str], value: Column | str,
-                    lg_k: int = HLL_LG_K) -> DataFrame:
-    """One HLL sketch (binary ``sketch``) of ``value`` per group."""
-    return df.groupBy(*keys).agg(F.hll_sketch_agg(value, lg_k).alias("sketch"))
-
-
-def merge_distinct_sketches(sketches: DataFrame, keys: list[Column | str]) -> DataFrame:
-    """Union stored HLL sketches per group into one sketch per group."""
-    return sketches.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
-
-
-def estimate(sketch: Column | str) -> Column:
-    return F.hll_sketch_estimate(sketch).cast("double")
-
-
 def approx_distinct_tracks(entries: DataFrame) -> DataFrame:
     """Estimated distinct tracks per (country, month)."""
     rows = charted_rows(entries)

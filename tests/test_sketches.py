@@ -6,6 +6,7 @@ import math
 
 
 from chartlex.functions.chart import month_bucket
+from chartlex.operators.sketches import distinct_sketch, estimate, merge_distinct_sketches
 from chartlex.plans import sketches
 from chartlex.plans.chart_audits import distinct_tracks_per_country_month
 from chartlex.plans.chart_reports import charted_rows
@@ -21,11 +22,11 @@ def test_distinct_tracks_within_five_percent_and_mergeable(spark, sf001):
            for r in sketches.approx_distinct_tracks(entries).collect()}
     assert exact.keys() == est.keys()
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
-    per_file = sketches.distinct_sketch(charted_rows(entries),
+    per_file = distinct_sketch(charted_rows(entries),
                                         ["source_file", "country",
                                          month_bucket("snapshot_date").alias("month")], "track_id")
-    merged = sketches.merge_distinct_sketches(per_file, ["country", "month"])
-    for r in merged.select("country", "month", sketches.estimate("sketch").alias("e")).collect():
+    merged = merge_distinct_sketches(per_file, ["country", "month"])
+    for r in merged.select("country", "month", estimate("sketch").alias("e")).collect():
         assert abs(r.e - exact[(r.country, r.month)]) <= 0.05 * exact[(r.country, r.month)]
 
 
