@@ -6,10 +6,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlex.sources.schemas import TABLE_SCHEMAS
+
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``<base>/<name>.parquet``.
+
+    Tables with a declared schema are read with it; others have their schema
+    read from the files.
+    """
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
