@@ -9,7 +9,9 @@ from chartlex.sources.csv import (
     is_blank_line,
     read_quoted_csv,
     unquote_field,
+    with_csv_fields,
 )
+from chartlex.sources.schemas import TABLE_SCHEMAS
 from chartlex.sources.sinks import read_key_values, refuse_overlap, write_key_values
 from chartlex.sources.tables import read_table, scratch_path
 
@@ -27,5 +29,7 @@ __all__ = [
     "refuse_overlap",
     "scratch_path",
     "unquote_field",
+    "with_csv_fields",
+    "TABLE_SCHEMAS",
     "write_key_values",
 ]
