@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chartlex.plans import chart_csv
@@ -18,8 +19,7 @@ from tests.test_chart_cases import EDGE_ROWS, HEADER, chart_line
 
 def stage_batches(df, folder, order_col, batches):
     """Write ``df`` as ``batches`` Parquet files, one after another, in ``order_col`` order."""
-    keyed = df.withColumn("_b", F.ntile(batches).over(
-        __import__("pyspark.sql").sql.Window.orderBy(order_col)))
+    keyed = df.withColumn("_b", F.ntile(batches).over(Window.orderBy(order_col)))
     out = []
     for b in range(1, batches + 1):
         path = os.path.join(folder, f"batch-{b:03d}")
@@ -114,3 +114,21 @@ def test_watermark_report_closes_months_and_drops_late_rows(spark, tmp_path):
            for r in spark.read.parquet(out).collect()}
     assert got == {("GR", "2024-01"): ("Jan2", 0.75, 0.625, 2),
                    ("GR", "2024-02"): ("Feb2", 0.5, 0.375, 2)}
+
+
+def test_stream_stopped_mid_run_resumes_to_the_same_result(spark, tmp_path, sf0001):
+    import time
+
+    corpus = read_table(spark, sf0001, "corpus_lines")
+    parts = stage_batches(corpus, str(tmp_path / "staged"), "line_no", 6)
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    land(parts, landing)
+    query = jobs.word_count_stream(spark, landing, out, ck, schema=corpus.schema,
+                                   available_now=False, interval="200 milliseconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and (query.lastProgress is None
+                                      or query.lastProgress.get("batchId", -1) < 1):
+        time.sleep(0.2)
+    query.stop()
+    jobs.word_count_stream(spark, landing, out, ck, schema=corpus.schema)
+    assert normalize(spark.read.parquet(out).collect()) == normalize(word_count(corpus).collect())
