@@ -84,6 +84,10 @@ def test_validation_audit_and_parsing_match_plain_python(spark, folder):
     got_bad = {(r.file_path, r.line_no): (r.reason, r.n_fields)
                for r in chart_csv.chart_csv_validation(df).collect()}
     assert got_bad == want_bad
+    text = {(p, n): line for p, n, line in lines}
+    quarantined = {(r.file_path, r.line_no): (r.line, r.reason, r.n_fields)
+                   for r in chart_csv.chart_csv_quarantine_job(spark, folder).collect()}
+    assert quarantined == {k: (text[k], *v) for k, v in want_bad.items()}
     got_parse = {(r.file_path, r.line_no): (r.raw, r.score, r.ok)
                  for r in chart_csv.parse_measure(df).collect()}
     assert got_parse.keys() == want_parse.keys()
