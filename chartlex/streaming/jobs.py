@@ -2,9 +2,11 @@
 
 Sources are file folders (Parquet tables or landed text files); each job reads
 at most ``files_per_batch`` new files per micro-batch and keeps its offsets and
-state in ``checkpoint``.  Published tables are rewritten per micro-batch from
-the stream's full result, so a replayed batch after a restart writes the same
-table again.
+state in ``checkpoint``.  The word-count and report streams rewrite their
+published table from the stream's full result after each micro-batch, so a
+batch replayed after a restart writes the same table again.  The re-delivery
+filter and the watermarked report append through Spark's file sink, and the CSV
+ingest records each micro-batch in a commit log, so neither writes a batch twice.
 """
 
 from __future__ import annotations
