@@ -96,7 +96,7 @@ def increment_summaries(rows: DataFrame) -> DataFrame:
                                         "name", "ingest_seq", count_rows=True))
 
 
-def _latest(spark: SparkSession, root: str):
+def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
     """``(version, state path)`` of the latest committed version, or ``(0, None)``."""
     log = batches.read_log(spark, f"{root}/applied")
     if log is None:
