@@ -201,3 +201,18 @@ def test_merge_of_summaries_is_a_true_mean(spark):
     again = merge_summaries([merge_summaries(parts.where("batch = 1").drop("batch"), ["k"]).drop("avg_score"),
                              parts.where("batch = 2").drop("batch")], ["k"]).first()
     assert again.avg_score == 0.625
+
+
+def test_late_rows_boundary_and_floor(spark):
+    import datetime as dt
+
+    from chartlex.plans.chart_audits import late_chart_rows
+    day = dt.date(2024, 1, 10)
+    start = dt.datetime(2024, 1, 10)
+    rows = [("GR", day, start + dt.timedelta(hours=48)),
+            ("GR", day, start + dt.timedelta(hours=48, microseconds=1)),
+            ("GR", day, start + dt.timedelta(hours=73, minutes=59)),
+            ("US", day, start - dt.timedelta(minutes=30))]
+    df = spark.createDataFrame(rows, "country string, snapshot_date date, received_at timestamp_ntz")
+    got = {r.country: (r.n_rows, r.n_late, r.max_delay_hours) for r in late_chart_rows(df).collect()}
+    assert got == {"GR": (3, 2, 73), "US": (1, 0, -1)}
