@@ -216,3 +216,16 @@ def test_late_rows_boundary_and_floor(spark):
     df = spark.createDataFrame(rows, "country string, snapshot_date date, received_at timestamp_ntz")
     got = {r.country: (r.n_rows, r.n_late, r.max_delay_hours) for r in late_chart_rows(df).collect()}
     assert got == {"GR": (3, 2, 73), "US": (1, 0, -1)}
+
+
+def test_completeness_counts_gaps_below_the_lowest_position(spark):
+    import datetime as dt
+
+    from chartlex.plans.chart_audits import chart_completeness
+    day = dt.date(2024, 1, 10)
+    rows = [("GR", day, 1), ("GR", day, 3), ("GR", day, 3), ("GR", day, 5),
+            ("US", day, 0), (None, day, 1), ("FR", None, 2)]
+    df = spark.createDataFrame(rows, "country string, snapshot_date date, daily_rank int")
+    got = {r.country: (r.n_rows, r.n_positions, r.max_rank, r.missing_positions)
+           for r in chart_completeness(df).collect()}
+    assert got == {"GR": (4, 3, 5, 2), "US": (1, 1, 0, 0)}
