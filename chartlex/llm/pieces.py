@@ -43,9 +43,9 @@ def _has_space(text: str) -> bool:
 class _Led(dict):
     """Values of pieces, keyed without the space that leads them."""
 
-    def __init__(self, value: Callable[[str], V], join: Callable[[V, V], V]):
+    def __init__(self, value: Callable[[str], V], join: Callable[[V, V], V], limit: int):
         super().__init__()
-        self.value, self.join = value, join
+        self.value, self.join, self.limit = value, join, limit
 
     def __missing__(self, piece: str) -> V:
         if not piece or piece[-1] in SPACE:
@@ -55,24 +55,23 @@ class _Led(dict):
             found = self.join(self[piece[:-1]], self.value(piece[-1]))
         else:
             found = self.value(piece if piece[0] == "\n" else " " + piece)
-        self[piece] = found
+        if len(self) < self.limit:
+            self[piece] = found
         return found
 
 
 class PieceValues(Generic[V]):
     """Values of a text's pieces, in order; ``value`` must work for any piece of text.
 
-    ``join`` combines the values of two adjoining pieces.  At most about ``limit`` values
-    are remembered.
+    ``join`` combines the values of two adjoining pieces.  The first ``limit`` values are
+    remembered, which the frequent pieces are among.
     """
 
-    def __init__(self, value: Callable[[str], V], join: Callable[[V, V], V], limit: int = 1_000_000):
-        self.value, self.limit = value, limit
-        self.led = _Led(value, join)
+    def __init__(self, value: Callable[[str], V], join: Callable[[V, V], V], limit: int = 800_000):
+        self.value = value
+        self.led = _Led(value, join, limit)
 
     def of(self, text: str) -> Iterable[V]:
-        if len(self.led) > self.limit:
-            self.led.clear()
         pieces = text.replace("\n", " \n").split(" ")
         try:
             if pieces[0] and pieces[0][-1] in SPACE:

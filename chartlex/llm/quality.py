@@ -12,6 +12,7 @@ word: what the word adds to the evidence for the better class.
 
 from __future__ import annotations
 
+import functools
 import operator
 import zlib
 from collections import Counter
@@ -53,22 +54,26 @@ class QualityModel:
     evidence: np.ndarray
     offset: float
 
-    def scorer(self):
-        """A function from texts to scores; it remembers the words that it has met."""
+    @functools.cached_property
+    def score(self):
+        """A function from texts to scores.
+
+        It remembers the words that it has met, for all tasks that a Python worker runs.
+        """
         table = self.evidence.tolist()
 
         class Evidence(dict):
             def __missing__(self, word: str) -> complex:
                 rows = word_features(word)
                 # Evidence in the real part, number of vectors in the imaginary one: one sum adds both.
-                self[word] = found = complex(sum([table[r] for r in rows]), len(rows))
+                found = complex(sum([table[r] for r in rows]), len(rows))
+                if len(self) < REMEMBERED:
+                    self[word] = found
                 return found
 
         known = Evidence()
 
         def score(text: str | None) -> float:
-            if len(known) > REMEMBERED:
-                known.clear()
             words = (text or "").split()
             total = sum(map(known.__getitem__, words))
             for mark, n in text_marks(text or "", words).items():
@@ -144,7 +149,7 @@ def with_quality(df: DataFrame, model: QualityModel, text: str = "text",
 
     @F.pandas_udf("double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        score = shared.value.scorer()
+        score = shared.value.score
         for texts in batches:
             yield pd.Series([score(t) for t in texts], dtype="float64")
 

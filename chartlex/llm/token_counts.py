@@ -7,6 +7,7 @@ each distinct one does so once per task.
 
 from __future__ import annotations
 
+import functools
 import operator
 from collections.abc import Iterator
 
@@ -18,22 +19,24 @@ from tokenizers import Tokenizer
 from chartlex.llm.pieces import PieceEncoder, PieceValues, can_cut
 
 
-def whole_tokens(tokenizer_json: str) -> list[str]:
+def whole_tokens(tokenizer_json: str) -> frozenset[str]:
     """Strings that the tokenizer, given nothing else, encodes as a single token."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     texts = {tokenizer.decode([i], skip_special_tokens=False)
              for i in range(tokenizer.get_vocab_size())}
     texts = sorted(t for t in texts if t)
     found = tokenizer.encode_batch(texts, add_special_tokens=False)
-    return [t for t, e in zip(texts, found) if len(e.ids) == 1]
+    return frozenset(t for t, e in zip(texts, found) if len(e.ids) == 1)
 
 
-def _counter(tokenizer_json: str, whole: list[str]):
+@functools.lru_cache(maxsize=1)
+def _counter(tokenizer_json: str, whole: frozenset[str]):
+    """A function from texts to token counts, kept for all tasks that a Python worker runs."""
     if not can_cut(tokenizer_json):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         return lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
-    single, merge = frozenset(whole), PieceEncoder(tokenizer_json)
-    pieces = PieceValues(lambda p: 1 if p in single else len(merge(p)), operator.add)
+    merge = PieceEncoder(tokenizer_json)
+    pieces = PieceValues(lambda p: 1 if p in whole else len(merge(p)), operator.add)
     return lambda text: sum(pieces.of(text))
 
 

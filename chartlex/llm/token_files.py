@@ -11,6 +11,7 @@ file, and the one that the manifest does not name is ignored.
 
 from __future__ import annotations
 
+import functools
 import io
 import json
 import uuid
@@ -119,7 +120,9 @@ class TokenFile:
         return self.ids(int(self.doc_ids[place]), int(self.doc_ids[place + 1]))
 
 
+@functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str):
+    """A function from texts to ids, kept for all tasks that a Python worker runs."""
     if not can_cut(tokenizer_json):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")

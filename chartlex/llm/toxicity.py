@@ -9,6 +9,7 @@ value.  The language is judged from the text itself.
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -80,8 +81,12 @@ class ToxicityModel:
             places.append(at)
         return np.concatenate(best), np.concatenate(places)
 
-    def scorer(self):
-        """A function from texts to scores; it remembers the words that it has met."""
+    @functools.cached_property
+    def score(self):
+        """A function from texts to scores.
+
+        It remembers the words that it has met, for all tasks that a Python worker runs.
+        """
         size = self.vectors.shape[1]
         table = np.zeros((REMEMBERED + 1, size + len(LANGUAGES)), np.float32)
         blank = self.output @ np.maximum(self.offsets, 0) + self.bias
@@ -237,7 +242,7 @@ def with_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text",
 
     @F.pandas_udf("double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        score = shared.value.scorer()
+        score = shared.value.score
         for texts in batches:
             yield pd.Series([score(t) for t in texts], dtype="float64")
 
