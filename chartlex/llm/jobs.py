@@ -22,7 +22,7 @@ from chartlex.sources.tables import scratch_path
 
 SHARDS = 40
 #: Labelled documents of each class that a classifier learns from, at most.
-TRAINING_ROWS = 2_000
+TRAINING_ROWS = 1_500
 QUALITY_CUT, TOXIC_CUT = 0.3, 0.7
 TOKENIZER = "byte_bpe_50k.json"
 

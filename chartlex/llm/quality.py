@@ -100,8 +100,8 @@ def train_quality(texts: list[str], labels: np.ndarray, decide_at: float = 0.5,
         for word, n in [*Counter(words).items(), *text_marks(text, words).items()]:
             for row in word_features(word):
                 rows[row] += n
-        ids = np.fromiter(rows.keys(), np.int64, len(rows))
-        share = np.fromiter(rows.values(), np.float64, len(rows))
+        ids = np.fromiter(rows.keys(), np.int32, len(rows))
+        share = np.fromiter(rows.values(), np.float32, len(rows))
         docs.append((ids, share / max(1.0, share.sum())))
     vectors = rng.normal(0, 0.1, (BUCKETS, size))
     output, bias = rng.normal(0, 0.5, (size, 2)), np.zeros(2)

@@ -181,7 +181,7 @@ def train_toxicity(texts: list[str], labels: np.ndarray, decide_at: float = 0.5,
             if w not in features:
                 known = [rows.get(f, 0) for f in word_features(w)]
                 features[w] = known + [0] * (width - len(known))
-    coded = [np.array([features[w] for w in doc], np.int64).reshape(-1, width) for doc in docs]
+    coded = [np.array([features[w] for w in doc], np.int32).reshape(-1, width) for doc in docs]
     for step in range(steps):
         label = step % 2
         doc = coded[rng.choice(by_label[label])]
