@@ -46,10 +46,9 @@ def composite_key(*parts: Column | str, sep: str = "_") -> Column:
     return F.concat(*cols)
 
 
-# Spellings of NaN and infinity that Spark's cast accepts in any letter case; only
-# "NaN" and "Infinity" (with an optional sign) are numbers here.
-_SPECIAL_SPELLINGS = ["nan", "+nan", "-nan", "inf", "+inf", "-inf",
-                      "infinity", "+infinity", "-infinity"]
+# Decimal and exponent forms, "NaN" and "Infinity".  Spark's cast alone would also take
+# other letter cases, type suffixes such as 0.5f, and hexadecimal numbers.
+_NUMBER = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)$"
 
 
 def parse_float32(text: Column | str) -> Column:
@@ -57,13 +56,11 @@ def parse_float32(text: Column | str) -> Column:
 
     Decimal and exponent forms, an optional sign, ``NaN`` and ``Infinity`` parse;
     surrounding white space and control characters are ignored.  Other letter
-    cases (``nan``, ``inf``, ``INFINITY``) are not numbers.
+    cases (``nan``, ``INFINITY``), suffixes (``0.5f``) and hexadecimal forms are not numbers.
     """
     c = _col(text)
     trimmed = F.btrim(c, F.lit("".join(chr(i) for i in range(0x21))))
-    other_case = (F.lower(trimmed).isin(_SPECIAL_SPELLINGS)
-                  & ~trimmed.rlike("^[+-]?(NaN|Infinity)$"))
-    return F.when(~other_case, c.try_cast("float"))
+    return F.when(trimmed.rlike(_NUMBER), c.try_cast("float"))
 
 
 _SCI = r"^(-?)(\d)(?:\.(\d*))?e([+-]\d+)$"

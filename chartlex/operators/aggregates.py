@@ -76,13 +76,19 @@ def group_max(df: DataFrame, keys: list[Column | str], score: Column | str,
 
 
 def group_argmax(df: DataFrame, keys: list[Column | str], score: Column | str,
-                 label: Column | str, seq: Column | str) -> DataFrame:
-    """Label (double quotes removed) and sequence number of each group's best row."""
+                 label: Column | str, seq: Column | str,
+                 floor: float | None = 0.0) -> DataFrame:
+    """Label (double quotes removed) and sequence number of each group's best row.
+
+    With ``floor`` None scores of any sign compete, and the result has ``max_score`` too.
+    """
     agg = df.groupBy(*_names(keys)).agg(
-        best_row(score, seq, strip_quotes(label)).alias("_best"))
-    top, top_seq, _ = report_from_best("_best")
-    return agg.select(*[c for c in agg.columns if c != "_best"],
-                      top.alias("top_name"), top_seq.alias("top_seq"))
+        best_row(score, seq, strip_quotes(label), floor).alias("_best"))
+    top, top_seq, top_score = report_from_best("_best", floor)
+    columns = [F.coalesce(top, F.lit("")).alias("top_name"), top_seq.alias("top_seq")]
+    if floor is None:
+        columns.append(top_score.alias("max_score"))
+    return agg.select(*[c for c in agg.columns if c != "_best"], *columns)
 
 
 def group_mean(df: DataFrame, keys: list[Column | str], score: Column | str) -> DataFrame:

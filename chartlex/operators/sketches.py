@@ -11,8 +11,13 @@ HLL_LG_K = 14
 
 def distinct_sketch(df: DataFrame, keys: list[Column | str], value: Column | str,
                     lg_k: int = HLL_LG_K) -> DataFrame:
-    """One HLL sketch (binary ``sketch``) of ``value`` per group."""
-    return df.groupBy(*keys).agg(F.hll_sketch_agg(value, lg_k).alias("sketch"))
+    """One HLL sketch (binary ``sketch``) of the text ``value`` per group.
+
+    Sketches skip empty strings, so every value gets a constant character in front.
+    """
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return df.groupBy(*keys).agg(
+        F.hll_sketch_agg(F.concat(F.lit("="), text), lg_k).alias("sketch"))
 
 
 def merge_distinct_sketches(sketches: DataFrame, keys: list[Column | str]) -> DataFrame:

@@ -242,6 +242,12 @@ def group_argmax_job(spark: SparkSession, base: str) -> DataFrame:
                                      "danceability", "name", "ingest_seq"))
 
 
+def group_argmax_no_floor_job(spark: SparkSession, base: str) -> DataFrame:
+    """Loudest title per market and month; loudness is mostly negative."""
+    return label_months(group_argmax(charted_rows(_entries(spark, base)), ["country", _month()],
+                                     "loudness", "name", "ingest_seq", floor=None))
+
+
 def group_mean_job(spark: SparkSession, base: str) -> DataFrame:
     return label_months(group_mean(charted_rows(_entries(spark, base)), ["country", _month()],
                                    "danceability"))

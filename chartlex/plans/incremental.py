@@ -120,11 +120,12 @@ def read_report_table(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def upsert_increments(rows: DataFrame, root: str,
-                      day: F.Column | None = None) -> int:
+                      day: F.Column | None = None, through: str | None = None) -> int:
     """Merge every not-yet-applied daily increment of ``rows`` into the table at ``root``.
 
     An increment is the set of rows of one calendar day of ``received_at``
-    (or of ``day``).  Merging is associative and order-free, so all pending days
+    (or of ``day``).  Days after ``through`` (``yyyy-MM-dd``) wait for a later call: a day
+    that is still filling must not be applied, as its later rows would then be left out.  Merging is associative and order-free, so all pending days
     are merged in one pass; the result equals applying them one after another.
     The new state is written to a fresh folder, and the applied days are then
     recorded with the version and that folder; the log is the commit point, so
@@ -135,6 +136,8 @@ def upsert_increments(rows: DataFrame, root: str,
     spark = rows.sparkSession
     day_col = day if day is not None else F.to_date("received_at")
     tagged = rows.withColumn("_day", day_col)
+    if through is not None:
+        tagged = tagged.where(F.col("_day") <= F.lit(through).cast("date"))
     applied = f"{root}/applied"
     pending = batches.pending_batches(tagged, applied, "_day")
     current, current_path = _latest(spark, root)
@@ -181,9 +184,13 @@ def word_count_incremental_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_chart_report_upsert_job(spark: SparkSession, base: str) -> DataFrame:
-    """Build the stored report table from daily increments and return it."""
+    """Build the stored report table from daily increments, in three runs, and return it."""
     root = scratch_path(spark, "chart_report_table")
-    upsert_increments(read_table(spark, base, "chart_entries"), root)
+    entries = read_table(spark, base, "chart_entries")
+    day = F.to_date("received_at")
+    first, last = entries.agg(F.min(day), F.max(day)).first()
+    for part in (1, 2, 3) if first else ():
+        upsert_increments(entries, root, through=str(first + (last - first) * part / 3))
     return read_report_table(spark, root)
 
 

@@ -22,20 +22,41 @@ def new_run_id() -> str:
     return f"r{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{uuid.uuid4().hex[:12]}"
 
 
-def read_log(spark: SparkSession, log: str) -> DataFrame | None:
-    """The commit log at ``log``, or None before the first commit."""
+#: Up to this many pending batches are named in the scan's filter.
+NAMED_BATCHES = 1_000
+
+
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path does not exist."""
     try:
-        return spark.read.parquet(log)
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def read_log(spark: SparkSession, log: str) -> DataFrame | None:
+    """The commit log at ``log``, or None before the first commit."""
+    return _read_if_there(spark, log)
+
+
 def pending_batches(df: DataFrame, log: str, batch_col: str) -> DataFrame:
-    """Rows of ``df`` whose batch is not committed yet."""
+    """Rows of ``df`` whose batch is not committed yet.
+
+    The batch column is read alone first.  Few pending batches become a filter on it, which
+    Parquet scans use to skip the rows of old batches.
+    """
     done = read_log(df.sparkSession, log)
     if done is None:
         return df
-    return df.join(done.select(F.col("batch").alias(batch_col)), batch_col, "left_anti")
+    fresh = df.select(batch_col).distinct().join(
+        done.select(F.col("batch").alias(batch_col)), batch_col, "left_anti")
+    found = [r[0] for r in fresh.limit(NAMED_BATCHES + 1).collect()]
+    if len(found) > NAMED_BATCHES:
+        return df.join(done.select(F.col("batch").alias(batch_col)), batch_col, "left_anti")
+    named = F.col(batch_col).isin([b for b in found if b is not None])
+    return df.where(named | F.col(batch_col).isNull() if None in found else named)
 
 
 def write_run(df: DataFrame, path: str, run_id: str) -> None:
@@ -67,9 +88,8 @@ def read_committed(spark: SparkSession, path: str, log: str) -> DataFrame | None
     done = read_log(spark, log)
     if done is None:
         return None
-    try:
-        rows = spark.read.parquet(path)
-    except AnalysisException:
+    rows = _read_if_there(spark, path)
+    if rows is None:
         return None
     runs = done.select("run_id").distinct()
     return rows.join(runs, "run_id", "left_semi").drop("run_id")

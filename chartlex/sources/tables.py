@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with scheme, host and absolute folder, as the session's file systems see it.
+
+    URIs are taken as escaped (``%20``), plain paths as they are.
+    """
+    if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", path):
+        path = unquote(path)
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = hadoop.makeQualified(store.getUri(), store.getWorkingDirectory())
+    return found.toString().rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/chartlex/{name}-{uuid.uuid4().hex}"

@@ -6,12 +6,11 @@ state in ``checkpoint``.  The word-count and report streams rewrite their
 published table from the stream's full result after each micro-batch, so a
 batch replayed after a restart writes the same table again.  The re-delivery
 filter and the watermarked report append through Spark's file sink, and the CSV
-ingest records each micro-batch in a commit log, so neither writes a batch twice.
+ingest records each file in a commit log, so neither writes a row twice.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,14 +19,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chartlex.functions.chart import month_bucket, strip_quotes
 from chartlex.operators.aggregates import partial_summary
-from chartlex.plans.chart_csv import classify_lines, quarantine_rows, typed_chart_rows
+from chartlex.plans.chart_csv import ingest_chart_csv
 from chartlex.plans.chart_reports import charted_rows, label_months, month_start
 from chartlex.plans.word_counts import word_count
-from chartlex.sources import batches
 from chartlex.sources.lines import number_lines, with_line_source
 
-# Event-time slack of the re-delivery filter; copies of a row share received_at.
-DEDUP_DELAY = "1 hour"
 # Lateness bound after a month's end before the watermarked report closes it.
 MONTH_LATENESS = "7 days"
 
@@ -95,19 +91,21 @@ def monthly_chart_report_stream(spark: SparkSession, source: str, out: str, chec
 
 def chart_entries_stream_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
                                files_per_batch: int = 1, schema: T.StructType | None = None,
-                               delay: str = DEDUP_DELAY, available_now: bool = True,
+                               delay: str | None = None, available_now: bool = True,
                                interval: str = "1 minute") -> StreamingQuery:
     """Pass each chart row on once, dropping re-delivered copies, into a Parquet table.
 
-    Copies share ``ingest_seq`` and ``received_at``; keying the de-duplication
-    state on both lets the watermark on ``received_at`` expire old keys, so the
-    state stays bounded while the stream runs forever.
+    Copies share ``ingest_seq``, and every number seen stays in the state, so no row is lost
+    however late it comes.  With ``delay``, numbers are forgotten once ``received_at`` lies
+    that far back: the state stays bounded, but rows that arrive later still are dropped.
     """
     entries = _parquet_stream(spark, source, files_per_batch, schema)
-    cols = entries.columns
-    keyed = entries.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    once = (keyed.withWatermark("_event_time", delay)
-            .dropDuplicates(["ingest_seq", "_event_time"]).select(*cols))
+    if delay is None:
+        once = entries.dropDuplicates(["ingest_seq"])
+    else:
+        once = (entries.withColumn("_event_time", F.col("received_at").cast("timestamp"))
+                .withWatermark("_event_time", delay)
+                .dropDuplicates(["ingest_seq", "_event_time"]).select(*entries.columns))
     writer = (once.writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
@@ -118,32 +116,18 @@ def chart_csv_ingest_stream(spark: SparkSession, landing: str, root: str, checkp
                             interval: str = "1 minute") -> StreamingQuery:
     """Load chart CSV files as they land into the typed chart table under ``root``.
 
-    The watched folder is read with the fixed text schema (one ``value`` per
-    line).  Each micro-batch numbers its files' lines, drops line 1 of every
-    file, and writes typed rows to ``<root>/typed`` and bad lines with their
-    reason to ``<root>/quarantine`` in fresh run folders, then records the
-    micro-batch in ``<root>/ingested``.  A micro-batch replayed after a restart
-    finds itself recorded and writes nothing, so no file is loaded twice.  Read
-    the table with :func:`chartlex.plans.chart_csv.read_ingested`.
+    The watched folder is read with the fixed text schema (one ``value`` per line).  Each
+    micro-batch is loaded as :func:`chartlex.plans.chart_csv.ingest_chart_csv` loads a
+    table: by file path, into the same log.  A file is therefore loaded once, whatever
+    checkpoint, stream or batch run meets it.  Read the table with
+    :func:`chartlex.plans.chart_csv.read_ingested`.
     """
     raw = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
            .option("recursiveFileLookup", "true").text(landing))
     src = with_line_source(raw)
-    log = f"{root}/ingested"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        name = f"micro-batch-{epoch_id:012d}"
-        if batches.is_committed(spark, log, name):
-            return
-        lines = number_lines(batch, landing).withColumnRenamed("value", "line")
-        classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            run = batches.new_run_id()
-            batches.write_run(typed_chart_rows(classified), f"{root}/typed", run)
-            batches.write_run(quarantine_rows(classified), f"{root}/quarantine", run)
-        finally:
-            classified.unpersist()
-        batches.commit_batch(spark, log, name, run)
+        ingest_chart_csv(number_lines(batch, landing).withColumnRenamed("value", "line"), root)
 
     writer = src.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
@@ -158,6 +142,7 @@ WATERMARK_OUTPUT = T.StructType([
     T.StructField("max_score", T.FloatType()),
     T.StructField("avg_score", T.DoubleType()),
     T.StructField("n_rows", T.LongType()),
+    T.StructField("n_nan", T.LongType()),
 ])
 
 WATERMARK_STATE = T.StructType([
@@ -167,6 +152,7 @@ WATERMARK_STATE = T.StructType([
     T.StructField("total", T.DoubleType()),
     T.StructField("n", T.LongType()),
     T.StructField("n_rows", T.LongType()),
+    T.StructField("n_nan", T.LongType()),
 ])
 
 
@@ -181,38 +167,40 @@ def month_folder():
 
     import pandas as pd
 
-    def month_end_ms(month: str) -> int:
+    def close_at_ms(month: str) -> int:
+        """The watermark that closes the month: it trails by 31 days more than the lateness."""
         year, mon = int(month[:4]), int(month[5:7])
         last = calendar.monthrange(year, mon)[1]
-        end = dt.datetime(year, mon, last, tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+        end = dt.datetime(year, mon, last, tzinfo=dt.timezone.utc) - dt.timedelta(days=30)
         return int(end.timestamp() * 1000)
 
     def fold(key, batches, state):
         """Fold one market-month's new rows into its summary; emit it once the month closes."""
         country, month = key
         if state.hasTimedOut:
-            neg, seq, label, total, n, n_rows = state.get
+            neg, seq, label, total, n, n_rows, n_nan = state.get
             yield pd.DataFrame([{
                 "country": country, "month": month,
                 "top_name": label if seq is not None else "",
                 "max_score": -neg if seq is not None else 0.0,
-                "avg_score": (total / n) if n else None, "n_rows": n_rows,
+                "avg_score": (total / n) if n else None, "n_rows": n_rows, "n_nan": n_nan,
             }])
             state.remove()
             return
-        end_ms = month_end_ms(month)
+        end_ms = close_at_ms(month)
         if state.getCurrentWatermarkMs() >= end_ms:
             # The month is closed: these rows are too late.  An open summary of
             # the month is emitted by its pending timeout.
             return
         if state.exists:
-            neg, seq, label, total, n, n_rows = state.get
+            neg, seq, label, total, n, n_rows, n_nan = state.get
         else:
-            neg, seq, label, total, n, n_rows = None, None, None, 0.0, 0, 0
+            neg, seq, label, total, n, n_rows, n_nan = None, None, None, 0.0, 0, 0, 0
         for pdf in batches:
             score = pdf["score"].astype("float64")
             n_rows += len(pdf)
             valid = score.notna()
+            n_nan += int(pdf["is_nan"].sum())
             n += int(valid.sum())
             total = total + float(score[valid].sum())
             ok = pdf[(score > 0) & score.notna()]
@@ -222,7 +210,7 @@ def month_folder():
                 c = (float(cand["neg"]), int(cand["seq"]), str(cand["label"]))
                 if seq is None or c < (neg, seq, label):
                     neg, seq, label = c
-        state.update((neg, seq, label, total, n, n_rows))
+        state.update((neg, seq, label, total, n, n_rows, n_nan))
         state.setTimeoutTimestamp(end_ms)
 
     return fold
@@ -235,21 +223,26 @@ def monthly_chart_report_watermark(spark: SparkSession, source: str, out: str, c
                                    interval: str = "1 minute") -> StreamingQuery:
     """Streaming chart report that closes each market-month after a lateness bound.
 
-    Event time is the chart day.  The watermark trails the latest chart day seen
-    by ``lateness``; once it passes a month's end the month's row is emitted
-    (appended to ``out``) and its state dropped, and rows for that month arriving
-    later are discarded.  Months still open when the stream stops are not
+    Event time is the chart day.  Once the latest chart day seen lies ``lateness`` past a
+    month's end, the month's row is emitted (appended to ``out``) and its state dropped, and
+    rows for that month arriving later are discarded.  Spark's own watermark trails by 31 more
+    days, the length of a month, so that it never removes rows of an open month.  Months still open when the stream stops are not
     emitted yet.
     """
     entries = _parquet_stream(spark, source, files_per_batch, schema)
     rows = charted_rows(entries).select(
         "country", month_bucket("snapshot_date").alias("month"),
         F.col("snapshot_date").cast("timestamp").alias("event_time"),
-        F.col("danceability").alias("score"), F.col("ingest_seq").alias("seq"),
+        # pandas cannot tell NaN from null, so NaN travels as a flag.
+        F.when(~F.isnan("danceability"), F.col("danceability")).alias("score"),
+        F.coalesce(F.isnan("danceability"), F.lit(False)).alias("is_nan"),
+        F.col("ingest_seq").alias("seq"),
         strip_quotes("name").alias("label"))
-    closed = (rows.withWatermark("event_time", lateness).groupBy("country", "month")
+    closed = (rows.withWatermark("event_time", f"{lateness} 31 days").groupBy("country", "month")
               .applyInPandasWithState(month_folder(), WATERMARK_OUTPUT, WATERMARK_STATE,
-                                      "append", GroupStateTimeout.EventTimeTimeout))
+                                      "append", GroupStateTimeout.EventTimeTimeout)
+              .withColumn("avg_score", F.when(F.col("n_nan") > 0, F.lit(float("nan")))
+                          .otherwise(F.col("avg_score"))).drop("n_nan"))
     writer = (closed.writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
     return _finish(_trigger(writer, available_now, interval).start(), available_now)

@@ -88,7 +88,7 @@ def test_month_bucket_and_composite_key_keep_nulls(spark):
     ("-0.25", -0.25), ("NaN", float("nan")), ("Infinity", float("inf")),
     ("-Infinity", float("-inf")), ("", None), ("n/a", None), ("abc", None), ("1.2.3", None),
     ("nan", None), ("NAN", None), ("inf", None), ("-infinity", None), ("-NaN", float("nan")),
-    ("+Infinity", float("inf")), ("1.5f", 1.5), ("0x1p3", 8.0), ("\x01 3 \t", 3.0), ("1e39", float("inf")),
+    ("+Infinity", float("inf")), ("1.5f", None), ("1d", None), ("0x1p3", None), (".5", 0.5), ("1.", 1.0), ("\x01 3 \t", 3.0), ("1e39", float("inf")),
 ])
 def test_parse_float32(spark, text, value):
     got = spark.createDataFrame([(text,)], "t string").select(parse_float32("t").alias("f")).first().f
