@@ -67,7 +67,7 @@ class PieceValues(Generic[V]):
     remembered, which the frequent pieces are among.
     """
 
-    def __init__(self, value: Callable[[str], V], join: Callable[[V, V], V], limit: int = 800_000):
+    def __init__(self, value: Callable[[str], V], join: Callable[[V, V], V], limit: int = 1_300_000):
         self.value = value
         self.led = _Led(value, join, limit)
 
