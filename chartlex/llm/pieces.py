@@ -46,13 +46,14 @@ class _Led(dict):
     def __init__(self, value: Callable[[str], V], join: Callable[[V, V], V], limit: int):
         super().__init__()
         self.value, self.join, self.limit = value, join, limit
+        self.marks = {mark: value(mark) for mark in ",."}
 
     def __missing__(self, piece: str) -> V:
         if not piece or piece[-1] in SPACE:
             raise IrregularSpacing
-        if piece[-1] in ",." and len(piece) > 1 and piece[-2].isalpha() and piece[-2] < "ɐ":
+        if piece[-1] in self.marks and len(piece) > 1 and piece[-2].isalpha() and piece[-2] < "ɐ":
             # A letter and a mark after it are never one token.
-            found = self.join(self[piece[:-1]], self.value(piece[-1]))
+            found = self.join(self[piece[:-1]], self.marks[piece[-1]])
         else:
             found = self.value(piece if piece[0] == "\n" else " " + piece)
         if len(self) < self.limit:
@@ -67,7 +68,7 @@ class PieceValues(Generic[V]):
     remembered, which the frequent pieces are among.
     """
 
-    def __init__(self, value: Callable[[str], V], join: Callable[[V, V], V], limit: int = 1_300_000):
+    def __init__(self, value: Callable[[str], V], join: Callable[[V, V], V], limit: int = 850_000):
         self.value = value
         self.led = _Led(value, join, limit)
 
