@@ -15,8 +15,8 @@ from typing import Generic, TypeVar
 from tokenizers import Tokenizer
 
 #: Characters that the split pattern takes for white space.
-SPACE = "\t\n\x0b\f\r \x85\xa0          " \
-        "      　"
+SPACE = ("\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+         "\u2028\u2029\u202f\u205f\u3000")
 
 V = TypeVar("V")
 

@@ -22,7 +22,7 @@ KINDS = ("email", "ip", "card", "phone", "term")
 #: Each pattern takes a whole run of characters at once, so that long runs cost no retries.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
-_CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
+_CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Disclosing terms that one pass over the texts looks for.
@@ -35,6 +35,12 @@ def _digits(text: str) -> list[int]:
     return [int(c) for c in text if "0" <= c <= "9"]
 
 
+def _is_octet(digits: str) -> bool:
+    """At most 255, however many zeros lead."""
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or "0") <= 255
+
+
 def _is_card(text: str) -> bool:
     """13 to 19 digits with a right check digit."""
     digits = _digits(text)
@@ -50,7 +56,7 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     if "@" in text:
         found += [("email", *m.span()) for m in _EMAIL.finditer(text) if m.group(1)]
     found += [("ip", *m.span()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split("."))]
+              if all(_is_octet(p) for p in m.group().split("."))]
     found += [("card", *m.span()) for m in _CARD.finditer(text)
               if m.end() - m.start() >= 13 and _is_card(m.group())]
     if "+" in text:

@@ -41,6 +41,7 @@ LANGUAGES = tuple(LANGUAGE_WORDS)
 _LANGUAGE_OF = {w.encode(): i for i, words in enumerate(LANGUAGE_WORDS.values())
                 for w in words.split()}
 
+
 def word_features(word: bytes) -> list[int]:
     """Hashes of the word and of its beginnings of 3 to 7 bytes."""
     return [zlib.crc32(word + b"=") % HASHES] + [
@@ -144,9 +145,9 @@ def train_toxicity(texts: list[str], labels: np.ndarray, decide_at: float = 0.5,
 
     The first number of a vector starts from how unevenly the two labels use the feature, and
     each step sees the text without a third of its words; both keep the network from learning
-    single texts by heart.  Features of fewer than ``min_texts`` texts get no vector.  One text in four only helps to set
-    the decision points; languages with fewer than ``least_for_language`` texts of either label
-    use the point of all texts together.
+    single texts by heart.  Features of fewer than ``min_texts`` texts get no vector.  One text
+    in four only helps to set the decision points; languages with fewer than
+    ``least_for_language`` texts of either label use the point of all texts together.
     """
     rng = np.random.default_rng(seed)
     docs = [plain_words(t) for t in texts]

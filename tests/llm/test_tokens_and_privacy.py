@@ -84,6 +84,13 @@ def test_patterns_equal_their_plain_form():
         assert pattern_spans(text) == plain_spans(text)
 
 
+def test_very_long_digit_runs():
+    zeros = "0" * 5_000
+    assert pattern_spans(f"{zeros}1.2.3.4") == [("ip", 0, 5_007)]
+    assert pattern_spans(f"1.2.3.{zeros}") == [("ip", 0, 5_006)]
+    assert pattern_spans("7" * 3_000_000) == []
+
+
 def test_terms_that_reveal_an_address_are_found(spark):
     colours = "red blue green pink grey".split()
     rows = [(i, f"{c} hat {c} coat then Zanderling wrote zan@x.org about {c} shoes and {c} gloves")
