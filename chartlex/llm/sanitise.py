@@ -10,6 +10,7 @@ Words above a threshold are marked, and redaction puts a general mark in their p
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -100,8 +101,7 @@ def disclosing_terms(df: DataFrame, text: str = "text", reach: int = 6, least_co
     count = df.count()
     counts = None
     for book in _slices(pairs.select("term").distinct()):
-        part = df.select(F.explode(_held(book)(F.col(text))).alias("term")).groupBy("term").agg(
-            F.count(F.lit(1)).alias("with_term"))
+        part = _texts_with(df.select(text), book)
         counts = part if counts is None else counts.unionByName(part)
     chance = F.least(F.col("together") / F.col("with_term"), F.lit(1.0))
     base = F.least(F.col("with_value") / F.lit(float(count)), F.lit(0.999999))
@@ -122,14 +122,21 @@ def _slices(terms: DataFrame) -> Iterator:
             {r["term"].encode(): r["disclosure"] for r in rows})
 
 
-def _held(book):
-    """A column function: which of the terms in ``book`` a text holds."""
-    @F.pandas_udf("array<string>")
-    def held(texts: pd.Series) -> pd.Series:
-        return pd.Series([[w.decode() for w in book.value.keys() & set(plain_words(t))]
-                          for t in texts])
+def _texts_with(texts: DataFrame, book) -> DataFrame:
+    """``term`` and ``with_term``, the number of texts that hold it, for the terms in ``book``.
 
-    return held
+    Each task adds up its own texts first, so that it sends one row per term at most.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter[bytes] = Counter()
+        for batch in batches:
+            for text in batch.iloc[:, 0]:
+                found.update(book.value.keys() & set(plain_words(text)))
+        yield pd.DataFrame({"term": [w.decode() for w in found],
+                            "with_term": pd.Series(list(found.values()), dtype="int64")})
+
+    return (texts.mapInPandas(count, "term string, with_term long")
+            .groupBy("term").agg(F.sum("with_term").alias("with_term")))
 
 
 def _finder(book):
