@@ -177,9 +177,14 @@ def drop_near_duplicates(df: DataFrame, key: str, text: str = "text", shingle_wo
                          max_bits: int = 4) -> DataFrame:
     """The row with the smallest key of every near-duplicate group, with all its columns.
 
-    Rows that share a key count as one row.
+    Null keys come last.  Rows of a group that share its smallest key are told apart by their
+    text, and only one of them stays.  Rows of different groups never replace each other,
+    whatever their keys.
     """
-    groups = near_duplicate_groups(df, key, text, shingle_words, max_bits)
-    kept = groups.where(F.col(key).eqNullSafe(F.col("component_id"))) \
-        .select(F.col(key).alias("kept_key")).distinct()
-    return df.join(kept, df[key].eqNullSafe(kept["kept_key"]), "left_semi").dropDuplicates([key])
+    place = F.struct(df[key].isNull().alias("no_key"), df[key].alias("key"),
+                     F.xxhash64(df[text]).alias("digest"))
+    groups = near_duplicate_groups(df.select(place.alias("place"), df[text].alias("body")),
+                                   "place", "body", shingle_words, max_bits)
+    kept = groups.where(F.col("place") == F.col("component_id")) \
+        .select(F.col("place").alias("kept_place")).distinct()
+    return df.join(kept, place == kept["kept_place"], "left_semi").dropDuplicates([key, text])

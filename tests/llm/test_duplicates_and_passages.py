@@ -80,6 +80,16 @@ def test_near_duplicates_with_odd_rows(spark):
     assert near_duplicate_groups(rows.limit(0), "id").count() == 0
 
 
+def test_different_texts_stay_when_keys_are_null_or_repeated(spark):
+    words = [" ".join(f"{w}{i}" for i in range(200)) for w in ("red", "blue", "green", "grey")]
+    rows = spark.createDataFrame(
+        [(None, words[0], 1), (None, words[1], 2), (None, words[1] + " more", 2), (3, words[2], 3),
+         (3, words[3], 4), (3, words[3], 4), (3, words[3] + " more", 4)],
+        "id long, text string, kept_place int")
+    kept = drop_near_duplicates(rows, "id")
+    assert sorted(r["kept_place"] for r in kept.collect()) == [1, 2, 3, 4]
+
+
 def test_index_finds_all_phrases():
     rng = np.random.default_rng(3)
     for _ in range(40):
