@@ -1,7 +1,7 @@
 """Personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern.  A word
-next to such data can reveal it as well: if nearly every text with the word holds the same
+in the same text can reveal such data as well: if nearly every text with the word holds the same
 address, the word tells as much as the address does.  How much a word discloses is measured
 over the whole corpus, by how far it lowers the information that the protected value holds.
 Words above a threshold are marked, and redaction puts a general mark in their place.
@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from operator import eq
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Disclosing terms that one pass over the texts looks for.
 TERMS_PER_PASS = 200_000
+#: Pairs of a value and a word that a task adds up before it passes them on.
+PAIRS_PER_TASK = 200_000
+#: Texts that share this part of their three-word runs count as copies.
+ALIKE = 0.35
+_SAMPLES = np.random.default_rng(7).integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -66,38 +75,108 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     return found
 
 
-def _neighbours(text: str, start: int, end: int, reach: int) -> list[str]:
-    """Plain words within ``reach`` words of a span."""
-    room = 24 * reach
-    before = plain_words(text[max(0, start - room):start])[-reach:]
-    return [w.decode("utf-8", "replace") for w in before + plain_words(text[end:end + room])[:reach]]
+def _sketch(words: list[bytes]) -> bytes:
+    """One byte per sample of a text's three-word runs.
 
+    The share of equal bytes in two sketches estimates the share of runs that two texts have
+    in common.
+    """
+    runs = {b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))}
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, runs), np.uint64, len(runs))
+    return bytes(int(hashes[np.argmin(hashes * m)]) & 255 for m in _SAMPLES)
+
+
+@lru_cache(1 << 16)
+def _alike(a: bytes, b: bytes) -> bool:
+    return sum(map(eq, a, b)) >= ALIKE * len(a)
+
+
+def _different(sketches: Iterable[bytes], enough: int) -> list[bytes]:
+    """Sketches of texts that are no copies of each other, ``enough`` at most."""
+    kept: list[bytes] = []
+    for sketch in sketches:
+        if len(kept) == enough:
+            break
+        if not any(_alike(sketch, k) for k in kept):
+            kept.append(sketch)
+    return kept
+
+
+def _texts_with_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Protected values, other words and sketch of each text that holds a protected value."""
+    for batch in batches:
+        rows = []
+        for text in batch.iloc[:, 0]:
+            spans = pattern_spans(text)
+            if spans:
+                rest, done = [], 0
+                for _, start, end in sorted(spans, key=lambda s: s[1]):
+                    rest.append(text[done:start])
+                    done = max(done, end)
+                words = plain_words(" ".join([*rest, text[done:]]))
+                rows.append((list({f"{kind}:{text[s:e]}" for kind, s, e in spans}),
+                             [w.decode("utf-8", "replace") for w in set(words)], _sketch(words)))
+        yield pd.DataFrame(rows, columns=["held", "words", "sketch"])
+
+
+def _pairs(texts: DataFrame, enough: int) -> DataFrame:
+    """``value``, ``term`` and ``together``, the texts with both, if ``enough`` of them differ.
+
+    Each task adds up its own texts first.
+    """
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[tuple[str, str], tuple[int, list[bytes]]] = {}
 
-def disclosing_terms(df: DataFrame, text: str = "text", reach: int = 6, least_contexts: int = 3,
+        def rows() -> pd.DataFrame:
+            return pd.DataFrame([(*pair, n, kept) for pair, (n, kept) in found.items()],
+                                columns=["value", "term", "together", "sketches"])
+
+        for batch in batches:
+            for held, words, sketch in zip(batch["held"], batch["words"], batch["sketch"]):
+                for value in held:
+                    for term in words:
+                        n, kept = found.get((value, term), (0, []))
+                        found[value, term] = n + 1, _different([*kept, sketch], enough)
+                    if len(found) >= PAIRS_PER_TASK:
+                        yield rows()
+                        found.clear()
+        yield rows()
+
+    @F.pandas_udf("int")
+    def differing(sketches: pd.Series) -> pd.Series:
+        return pd.Series([len(_different(s, enough)) for s in sketches], dtype="int32")
+
+    return (texts.mapInPandas(add_up, "value string, term string, together long, sketches array<binary>")
+            .groupBy("value", "term")
+            .agg(F.sum("together").alias("together"),
+                 F.flatten(F.collect_list("sketches")).alias("sketches"))
+            .where((F.col("together") >= enough) & (differing("sketches") >= enough))
+            .drop("sketches"))
+
+
+def disclosing_terms(df: DataFrame, text: str = "text", least_contexts: int = 3,
                      threshold: float = 0.8) -> DataFrame:
     """``term`` and ``disclosure`` for words that reveal a protected value.
 
     Disclosure is the share of the value's information, ``-log P(value)``, that the word gives
-    away: 1 if the value is in every text with the word, 0 if they are independent.  Only
-    words that stand near the value in ``least_contexts`` different wordings are judged, so
-    copies of one text prove nothing.
+    away: 1 if the value is in every text with the word, 0 if they are independent.  The word
+    may stand anywhere in a text with the value.  Only words that share ``least_contexts``
+    different texts with the value are judged, so copies of one text prove nothing, slightly
+    changed ones included.
     """
-    @F.pandas_udf("array<struct<value:string,context:string>>")
-    def around(texts: pd.Series) -> pd.Series:
-        return pd.Series([[
-            {"value": f"{kind}:{t[start:end]}", "context": " ".join(_neighbours(t, start, end, reach))}
-            for kind, start, end in pattern_spans(t)] for t in texts])
-
-    seen = (df.select(F.explode(around(F.col(text))).alias("s")).select("s.*")
-            .groupBy("value", "context").agg(F.count(F.lit(1)).alias("texts")).checkpoint())
-    pairs = (seen.select("value", "texts", F.explode(F.array_distinct(F.split("context", " ")))
-                         .alias("term")).where("term <> ''")
-             .groupBy("value", "term").agg(F.count(F.lit(1)).alias("contexts"),
-                                           F.sum("texts").alias("together"))
-             .where(F.col("contexts") >= least_contexts).checkpoint())
+    seen = (df.select(text).mapInPandas(
+        _texts_with_values, "held array<string>, words array<string>, sketch binary")
+        .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    held = seen.select("id", F.explode("held").alias("value"))
+    # A value in fewer texts cannot have enough different ones.
+    values = (held.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+              .where(F.col("with_value") >= least_contexts).checkpoint())
+    repeated = held.join(values, "value", "left_semi").groupBy("id").agg(
+        F.collect_list("value").alias("held"))
+    pairs = _pairs(seen.drop("held").join(repeated, "id").select("held", "words", "sketch"),
+                   least_contexts).checkpoint()
     if pairs.isEmpty():
         return pairs.select("term", F.lit(0.0).alias("disclosure"))
-    values = seen.groupBy("value").agg(F.sum("texts").alias("with_value"))
     count = df.count()
     counts = None
     for book in _slices(pairs.select("term").distinct()):

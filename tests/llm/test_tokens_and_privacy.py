@@ -106,3 +106,26 @@ def test_terms_that_reveal_an_address_are_found(spark):
     assert clean[200] == "Copied words beside <email> prove nothing"
     assert (clean[300], clean[301], clean[302]) == (None, "", "<term> again")
     assert find_personal_data(table.limit(0)).count() == 0
+
+
+def test_a_name_far_from_the_number_it_reveals_is_found(spark):
+    """The letters, the name and both numbers are made up."""
+    rng = random.Random(5)
+    stock = [a + b for a in "ba ce di fo gu ha je ki lo mu".split() for b in "ran sel tim von wup".split()]
+
+    def body():
+        return " ".join(rng.choice(stock) for _ in range(60))
+
+    rows = [(i, f"Dear Zanderling\n{body()}\nYours, phone +1 (555) 010-4477") for i in range(6)]
+    rows += [(100 + i, f"Dear reader\n{body()}\nYours, phone") for i in range(80)]
+    copied = f"Dear Copperfold\n{body()}\n".split(" ")
+    for i in range(9):  # copies that differ in one word each
+        changed = [*copied[:5 * i + 4], f"changed{i}", *copied[5 * i + 5:]]
+        rows.append((200 + i, " ".join(changed) + "Yours, phone +1 (555) 010-9911"))
+    found = find_personal_data(spark.createDataFrame(rows, "id long, text string").repartition(4))
+    clean = {r["id"]: r["t"] for r in found.select(
+        "id", redact(F.col("text"), F.col("spans")).alias("t")).collect()}
+    for i in range(6):
+        assert clean[i].startswith("Dear <term>\n") and clean[i].endswith("Yours, phone <phone>")
+        assert clean[i].count("<term>") == 1
+    assert all("<term>" not in clean[i] for i in clean if i >= 100)
