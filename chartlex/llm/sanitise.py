@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlex.llm.words import plain_words
+from chartlex.sources.tables import scratch_path
 
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Each pattern takes a whole run of characters at once, so that long runs cost no retries.
@@ -34,6 +35,8 @@ _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 TERMS_PER_PASS = 200_000
 #: Pairs of a value and a word that a task adds up before it passes them on.
 PAIRS_PER_TASK = 200_000
+#: Different words whose texts a task counts before it passes them on.
+WORDS_PER_TASK = 500_000
 #: Texts that share this part of their three-word runs count as copies.
 ALIKE = 0.35
 _SAMPLES = np.random.default_rng(7).integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -178,10 +181,10 @@ def disclosing_terms(df: DataFrame, text: str = "text", least_contexts: int = 3,
     if pairs.isEmpty():
         return pairs.select("term", F.lit(0.0).alias("disclosure"))
     count = df.count()
-    counts = None
-    for book in _slices(pairs.select("term").distinct()):
-        part = _texts_with(df.select(text), book)
-        counts = part if counts is None else counts.unionByName(part)
+    # Read back from files, so that Spark knows how many terms there are.
+    judged = scratch_path(df.sparkSession, "judged-terms")
+    pairs.select("term").distinct().write.parquet(judged)
+    counts = _texts_with(df.select(text), df.sparkSession.read.parquet(judged))
     chance = F.least(F.col("together") / F.col("with_term"), F.lit(1.0))
     base = F.least(F.col("with_value") / F.lit(float(count)), F.lit(0.999999))
     return (pairs.join(values, "value").join(counts, "term")
@@ -192,8 +195,6 @@ def disclosing_terms(df: DataFrame, text: str = "text", least_contexts: int = 3,
 
 def _slices(terms: DataFrame) -> Iterator:
     """Broadcast maps from term to disclosure, each of about TERMS_PER_PASS terms at most."""
-    if "disclosure" not in terms.columns:
-        terms = terms.withColumn("disclosure", F.lit(1.0))
     slices = 1 + terms.count() // TERMS_PER_PASS
     for number in range(slices):
         rows = terms.where(F.pmod(F.xxhash64("term"), F.lit(slices)) == number).collect()
@@ -201,20 +202,29 @@ def _slices(terms: DataFrame) -> Iterator:
             {r["term"].encode(): r["disclosure"] for r in rows})
 
 
-def _texts_with(texts: DataFrame, book) -> DataFrame:
-    """``term`` and ``with_term``, the number of texts that hold it, for the terms in ``book``.
+def _texts_with(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``term`` and ``with_term``, the number of texts that hold it, for the rows of ``terms``.
 
-    Each task adds up its own texts first, so that it sends one row per term at most.
+    Each task adds up its own texts first, so that it seldom sends more than a row per word.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[bytes] = Counter()
+
+        def rows() -> pd.DataFrame:
+            return pd.DataFrame({
+                "term": pd.Series([w.decode("utf-8", "replace") for w in found], dtype="object"),
+                "with_term": pd.Series(list(found.values()), dtype="int64")})
+
         for batch in batches:
             for text in batch.iloc[:, 0]:
-                found.update(book.value.keys() & set(plain_words(text)))
-        yield pd.DataFrame({"term": [w.decode() for w in found],
-                            "with_term": pd.Series(list(found.values()), dtype="int64")})
+                found.update(set(plain_words(text)))
+                if len(found) >= WORDS_PER_TASK:
+                    yield rows()
+                    found.clear()
+        yield rows()
 
     return (texts.mapInPandas(count, "term string, with_term long")
+            .join(terms, "term", "left_semi")
             .groupBy("term").agg(F.sum("with_term").alias("with_term")))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chartlex.llm import jobs
-from chartlex.llm.sanitise import find_personal_data, pattern_spans, redact
+from chartlex.llm.sanitise import _texts_with, find_personal_data, pattern_spans, redact
 from chartlex.llm.token_counts import with_token_counts
 from chartlex.llm.token_files import pack, read_token_files, unpack, write_token_files
 from chartlex.sources.tables import scratch_path
@@ -129,3 +129,9 @@ def test_a_name_far_from_the_number_it_reveals_is_found(spark):
         assert clean[i].startswith("Dear <term>\n") and clean[i].endswith("Yours, phone <phone>")
         assert clean[i].count("<term>") == 1
     assert all("<term>" not in clean[i] for i in clean if i >= 100)
+
+
+def test_texts_are_counted_for_a_table_of_terms(spark):
+    texts = spark.createDataFrame([("A b a",), ("b c",), (None,), ("d",), ("b",)], "text string")
+    terms = spark.createDataFrame([("a",), ("b",), ("none",)], "term string")
+    assert {tuple(r) for r in _texts_with(texts, terms).collect()} == {("a", 1), ("b", 3)}
