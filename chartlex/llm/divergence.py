@@ -1,7 +1,7 @@
 """Quality rules that compare each document with what its language usually looks like.
 
 Every language has two reference histograms, counted over all its documents: character
-classes, and its most common short words.  A document whose own histograms lie too far
+classes, and its most common words beside all others.  A document whose own histograms lie too far
 away, by Jensen-Shannon distance, is rejected.  Short documents are not judged by a
 histogram that they cannot fill.  Plain counts of repeated words, repeated lines and
 symbols come along.
@@ -31,12 +31,11 @@ class DivergenceRules:
     """Limits of the two comparisons; distances run from 0 (alike) to 1 (disjoint)."""
 
     max_class_distance: float = 0.30
-    max_word_distance: float = 0.42
+    max_word_distance: float = 0.25
     min_chars: int = 400
     min_words: int = 100
     min_language_words: int = 5_000
     common_words: int = 16
-    common_word_bytes: int = 4
 
 
 def _with(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -55,13 +54,13 @@ def _words(text: Column) -> Column:
 
 
 def common_words(df: DataFrame, text: str, language: str, rules: DivergenceRules) -> DataFrame:
-    """One row per language: hashes and counts of its most common short words.
+    """One row per language: hashes and counts of its most common words.
 
-    The last count is that of all other short words.  Every document counts; rows without
+    The last count is that of all other words, so that a text without any common word lies
+    far from its language.  Every document counts; rows without
     a language form a language of their own.
     """
     counts = (df.select(F.col(language).alias("lang"), F.explode(_words(F.col(text))).alias("word"))
-              .where(F.octet_length("word") <= rules.common_word_bytes)
               .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("all_words"))
@@ -145,7 +144,6 @@ def judge_divergence(df: DataFrame, keep: Sequence[str], text: str = "text",
     rows = _with(rows, "marks", F.regexp_replace("body", _PLAIN, ""))
     rows = _with(rows, "places", F.array_remove(F.transform(
         "hashes", lambda h: F.coalesce(F.array_position("common", h), F.lit(0))), 0))
-    short = F.size(F.filter("words", lambda w: F.octet_length(w) <= rules.common_word_bytes))
     lines = F.filter(F.split("body", "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\f\r")) != "")
     word_chars = F.length(F.array_join("words", ""))
     classes = [F.regexp_count("marks", F.lit(c)) for c in _MARK_CLASSES]
@@ -159,7 +157,7 @@ def judge_divergence(df: DataFrame, keep: Sequence[str], text: str = "text",
         F.concat(F.transform(
             F.sequence(F.lit(1), F.size("common")),
             lambda k: F.size(F.filter("places", lambda p: p == k)).cast("double")),
-            F.array((short - F.size("places")).cast("double"))).alias("my_words"),
+            F.array((F.size("words") - F.size("places")).cast("double"))).alias("my_words"),
         F.array(*[c.cast("double") for c in classes],
                 F.length("marks").cast("double"),
                 (F.length("body") - word_chars).cast("double"),

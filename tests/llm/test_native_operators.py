@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -73,6 +74,27 @@ def test_unusual_texts_are_told_apart(spark, sf001):
     assert kept[1] > 0.99 and kept[0] < 0.3
 
 
+def judged_among_usual_texts(spark, texts):
+    """Each text's ``usual``, in a language of made-up words, half of them common ones."""
+    rng = random.Random(3)
+    common, rest = "la ne ta vo ri su".split(), [a + b + c for a in ("mo", "pel", "gri") for b in (
+        "ran", "tis", "vol", "dem", "kur") for c in ("a", "en", "ist", "ol")]
+
+    def usual(n):
+        return " ".join(rng.choice(rng.choice((common, rest))) for _ in range(n))
+
+    rows = [(t(usual), "x") for t in texts] + [(usual(150), "x") for _ in range(100)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, text string, lang string")
+    found = {r["id"]: r["usual"] for r in judge_divergence(table, ["id"]).collect()}
+    assert all(found[i] for i in found if i >= len(texts))
+    return [found[i] for i in range(len(texts))]
+
+
+def test_texts_without_common_words_are_unusual(spark):
+    assert judged_among_usual_texts(spark, [
+        lambda usual: usual(120), lambda usual: "grivolist pelturen mokurista " * 40]) == [True, False]
+
+
 def test_text_counts_of_odd_texts(spark):
     texts = [None, "", " \n\t", "a b c a b c", "x\nx\n\n\nx #", "w " * 30_000, "a b a b a", "\x1cé é"]
     rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn(
