@@ -28,12 +28,17 @@ _MARK_CLASSES = ("[A-Z]", "[0-9]", "[.,;:!?'\"()-]", "[#*$%&|<>]")
 
 @dataclass(frozen=True)
 class DivergenceRules:
-    """Limits of the two comparisons; distances run from 0 (alike) to 1 (disjoint)."""
+    """Limits of the two comparisons; distances run from 0 (alike) to 1 (disjoint).
+
+    Chance moves the words of short texts further from their language.  So the square of the
+    word distance may exceed that of its limit by ``short_text_allowance`` over the words.
+    """
 
     max_class_distance: float = 0.30
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.22
+    short_text_allowance: float = 2.5
     min_chars: int = 400
-    min_words: int = 100
+    min_words: int = 50
     min_language_words: int = 5_000
     common_words: int = 16
 
@@ -179,6 +184,7 @@ def judge_divergence(df: DataFrame, keep: Sequence[str], text: str = "text",
                _distance("p_class", "q_class")).alias("class_distance"),
         F.when(enough & (F.col("n_words") >= rules.min_words),
                _distance("p_word", "q_word")).alias("word_distance"))
+    excess = F.col("word_distance") * F.col("word_distance") - rules.max_word_distance ** 2
     return judged.withColumn("usual", ~(
         F.coalesce(F.col("class_distance") > rules.max_class_distance, F.lit(False))
-        | F.coalesce(F.col("word_distance") > rules.max_word_distance, F.lit(False))))
+        | F.coalesce(excess * F.col("n_words") > rules.short_text_allowance, F.lit(False))))

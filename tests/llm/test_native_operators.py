@@ -95,6 +95,11 @@ def test_texts_without_common_words_are_unusual(spark):
         lambda usual: usual(120), lambda usual: "grivolist pelturen mokurista " * 40]) == [True, False]
 
 
+def test_short_texts_are_judged_too(spark):
+    assert judged_among_usual_texts(spark, [
+        lambda usual: usual(60), lambda usual: "grivolist pelturen mokurista " * 20]) == [True, False]
+
+
 def test_text_counts_of_odd_texts(spark):
     texts = [None, "", " \n\t", "a b c a b c", "x\nx\n\n\nx #", "w " * 30_000, "a b a b a", "\x1cé é"]
     rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn(
