@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chartlex.llm import jobs
-from chartlex.llm.divergence import judge_divergence
+from chartlex.llm.divergence import _with_repeated_words, judge_divergence
 from chartlex.llm.mixing import mix_sources
 from chartlex.llm.sharding import assign_shards, rendezvous_shard
 
@@ -100,6 +100,16 @@ def test_short_texts_are_judged_too(spark):
         lambda usual: usual(60), lambda usual: "grivolist pelturen mokurista " * 20]) == [True, False]
 
 
+def test_close_hashes_are_no_repeats_in_long_texts(spark):
+    """Made-up word hashes: two windows differ by 2, and three words occur twice."""
+    many = "transform(sequence({}, {}), i -> xxhash64(i))"
+    near = 150_000 * 10**9 * 2
+    rows = spark.range(1).selectExpr(
+        f"concat({many.format(1, 60_000)}, array({near}L, 0L, 0L), {many.format(60_001, 90_000)},"
+        f"array({near + 2}L, 0L, 0L), {many.format(90_001, 120_000)}, {many.format(7, 9)}) as hashes")
+    assert _with_repeated_words(rows).first()["n_repeat_words"] == 6
+
+
 def test_text_counts_of_odd_texts(spark):
     texts = [None, "", " \n\t", "a b c a b c", "x\nx\n\n\nx #", "w " * 30_000, "a b a b a", "\x1cé é"]
     rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn(
