@@ -118,7 +118,7 @@ def chart_csv_ingest_stream(spark: SparkSession, landing: str, root: str, checkp
 
     The watched folder is read with the fixed text schema (one ``value`` per line).  Each
     micro-batch is loaded as :func:`chartlex.plans.chart_csv.ingest_chart_csv` loads a
-    table: by file path, into the same log.  A file is therefore loaded once, whatever
+    table, into the same log, where each file stands with its whole path.  A file is therefore loaded once, whatever
     checkpoint, stream or batch run meets it.  Read the table with
     :func:`chartlex.plans.chart_csv.read_ingested`.
     """

@@ -76,6 +76,16 @@ def test_files_load_once_whatever_stream_or_batch_meets_them(spark, tmp_path):
     assert sorted(r["name"] for r in chart_csv.read_ingested(spark, table).collect()) == ["A", "B"]
 
 
+def test_files_of_one_name_in_two_folders_are_both_loaded(spark, tmp_path):
+    put(tmp_path, "one/2024-01.csv", ["head", chart_line("A")])
+    put(tmp_path, "two/2024-01.csv", ["head", chart_line("B")])
+    table = str(tmp_path / "table")
+    for n, folder in enumerate(("one", "two", "one")):
+        jobs.chart_csv_ingest_stream(spark, str(tmp_path / folder), table, str(tmp_path / f"state-{n}"))
+    rows = chart_csv.read_ingested(spark, table).collect()
+    assert sorted((r["file_path"], r["name"]) for r in rows) == [("2024-01.csv", "A"), ("2024-01.csv", "B")]
+
+
 def test_a_day_still_filling_waits_for_a_later_upsert(spark, tmp_path):
     rows = [("GR", "2024-01-01", "a", 0.5, 1, "2024-01-02 08:00:00"),
             ("GR", "2024-01-01", "b", 0.25, 2, "2024-01-03 08:00:00")]
