@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from chartlex.llm.decontamination import hit_words, is_contaminated, mark_benchmark_text
 from chartlex.llm.divergence import judge_divergence
+from chartlex.llm.lexical_search import search_texts
 from chartlex.llm.mixing import mix_sources
+from chartlex.llm.packing import pack_documents
+from chartlex.llm.periodic_runs import with_periodic_runs
 from chartlex.llm.quality import train_quality, with_quality
 from chartlex.llm.sanitise import KINDS, find_personal_data
 from chartlex.llm.sharding import assign_shards, rendezvous_shard
@@ -154,3 +157,34 @@ def personal_data_job(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(by_pattern.cast("binary"), 256).alias("base_sha256"),
                         joined(spans).alias("spans"))
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests of all."""
+    found = with_periodic_runs(documents.select("doc_id", "text"))
+    runs = F.col("repetition.runs")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("often"))))
+    lines = F.transform(runs, lambda r: F.concat(
+        F.concat_ws(",", *[r[f].cast("string") for f in ("start", "length", "period")]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("repetition.collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", (-F.col("longest.before")).alias("start"), "longest.length",
+        (-F.col("longest.often")).alias("period"),
+        F.expr("1000 * longest.length div -longest.often").alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256")
+
+
+def search_job(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_texts(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def packing_job(spark: SparkSession, base: str) -> DataFrame:
+    """All documents in training sequences of 1,024 tokens; one row per piece of a document."""
+    pieces = pack_documents(table(spark, base, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")

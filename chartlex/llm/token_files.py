@@ -11,11 +11,14 @@ file, and the one that the manifest does not name is ignored.
 
 from __future__ import annotations
 
+import contextlib
 import functools
+import gc
 import io
 import json
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -120,14 +123,26 @@ class TokenFile:
         return self.ids(int(self.doc_ids[place]), int(self.doc_ids[place + 1]))
 
 
+@contextlib.contextmanager
+def no_collector():
+    """Pause Python's search for reference cycles: encoding makes many objects, but no cycle."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str):
+def id_encoder(tokenizer_json: str):
     """A function from texts to ids, kept for all tasks that a Python worker runs."""
     if not can_cut(tokenizer_json):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
     encode = PieceEncoder(tokenizer_json)
-    pieces = PieceValues(lambda p: np.array(encode(p), "<u4").tobytes(), lambda a, b: a + b)
+    pieces = PieceValues(lambda p: array("I", encode(p)).tobytes(), lambda a, b: a + b)
     return lambda text: np.frombuffer(b"".join(pieces.of(text)), "<u4")
 
 
@@ -150,7 +165,7 @@ def write_token_files(df: DataFrame, path: str, tokenizer_path: str, key: str =
         end = np.array([end_id], "<u4")
         for batch in batches:
             if writer is None:
-                encode = _encoder(shared.value)
+                encode = id_encoder(shared.value)
                 part = TaskContext.get().partitionId()
                 store, folder = fs.FileSystem.from_uri(path)
                 store.create_dir(f"{folder}/ids", recursive=True)
@@ -158,8 +173,9 @@ def write_token_files(df: DataFrame, path: str, tokenizer_path: str, key: str =
                 stream = store.open_output_stream(f"{folder}/{name}")
                 writer = TokenFileWriter(stream, bits)
             keys = batch["key"].tolist()
-            writer.write(keys, [np.concatenate([encode(t), end]) if t else end
-                                for t in batch["body"]])
+            with no_collector():
+                ids = [np.concatenate([encode(t), end]) if t else end for t in batch["body"]]
+            writer.write(keys, ids)
         if writer is not None:
             writer.close()
             stream.close()
