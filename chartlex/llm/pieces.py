@@ -107,9 +107,14 @@ class PieceEncoder:
         hidden = [b for b in range(256) if b not in shown]
         # Byte-level models spell each byte as one printable character.
         self.spelling = {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.space = self.spelling[32]
 
     def __call__(self, piece: str) -> list[int]:
-        if piece[1:].isalpha() and piece[0] == " " and max(piece) < "ɐ":
-            spelled = piece.encode().decode("latin-1").translate(self.spelling)
-            return [t.id for t in self.model.tokenize(spelled)]
+        word = piece[1:]
+        if piece[0] == " " and word.isalpha():
+            if word.isascii():
+                return [t.id for t in self.model.tokenize(self.space + word)]
+            if max(word) < "ɐ":
+                spelled = piece.encode().decode("latin-1").translate(self.spelling)
+                return [t.id for t in self.model.tokenize(spelled)]
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
