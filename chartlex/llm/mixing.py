@@ -120,10 +120,11 @@ def mix_sources(df: DataFrame, source: str, size: Column | str, key: Sequence[st
     settled together and get the same ``copies``; key columns may be null.  Random choices
     depend only on the keys and ``seed``, so that reruns agree.  The rounding is a tree:
     groups of about ``group_rows`` rows each leave one open row for the next level.  An
-    empty table gives an empty table; input columns named like the new ones are replaced.
+    empty table gives an empty table; input columns named like the new ones, in any case, are
+    replaced.
     """
     new = ("source_size", "target", "copies")
-    rows = df.select(F.struct(*[F.col(c) for c in df.columns if c not in new]).alias("row"),
+    rows = df.select(F.struct(*[F.col(c) for c in df.columns if c.lower() not in new]).alias("row"),
                      F.col(source).alias("source"),
                      F.coalesce((F.col(size) if isinstance(size, str) else size).cast("long"),
                                 F.lit(0)).alias("size"),

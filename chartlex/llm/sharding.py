@@ -19,8 +19,9 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     A null key counts as one key of its own.  Shards of weight 0 take no rows.
     """
     def score(shard: int, weight: float) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(key.cast("string"), F.lit(shard)), 11)
-        uniform = (bits + F.lit(0.5)) / F.lit(float(2**53))
+        bits = F.shiftrightunsigned(F.xxhash64(key.cast("string"), F.lit(shard)), 12)
+        # Below 1 for all bits, so its logarithm is never 0.
+        uniform = (bits + F.lit(0.5)) / F.lit(float(2**52))
         return F.struct((F.lit(float(weight)) / -F.log(uniform)).alias("score"),
                         F.lit(shard).alias("shard"))
 
@@ -42,7 +43,7 @@ def assign_shards(df: DataFrame, key: str, weights: Sequence[float],
     """
     ties = [F.col(c) for c in tie_columns]
     parts = df.select(
-        F.struct(*[F.col(c) for c in df.columns if c not in ("shard", "slot")]).alias("row"),
+        F.struct(*[F.col(c) for c in df.columns if c.lower() not in ("shard", "slot")]).alias("row"),
         rendezvous_shard(F.col(key), weights).alias("shard"),
         F.pmod(F.xxhash64(F.lit("slice"), F.col(key), *ties), F.lit(slices)).alias("slice"))
     sizes = parts.groupBy("shard", "slice").agg(F.count(F.lit(1)).alias("rows"))

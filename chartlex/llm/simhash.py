@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlex.llm.components import connected_components
+from chartlex.llm.components import connected_components, join_uneven
 
 #: Shingles whose bits are counted at once; bounds the memory for very long texts.
 CHUNK = 1 << 16
@@ -163,13 +163,16 @@ def near_duplicate_groups(df: DataFrame, key: str, text: str = "text", shingle_w
     """
     prints = df.select(F.col(key).alias("key"),
                        fingerprint(F.col(text), shingle_words).alias("fingerprint")).checkpoint()
-    firsts = prints.groupBy("fingerprint").agg(F.min("key").alias("first_key")).checkpoint()
+    firsts = prints.groupBy("fingerprint").agg(
+        F.min("key").alias("first_key"), F.count(F.lit(1)).alias("rows")).checkpoint()
     parts = connected_components(fingerprint_links(firsts.select("fingerprint"), max_bits))
     named = firsts.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
-        .withColumn("component", F.coalesce("component", "fingerprint"))
-    ids = named.groupBy("component").agg(F.min("first_key").alias("component_id"))
-    groups = named.join(ids, "component").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
+        .withColumn("component", F.coalesce("component", "fingerprint")).checkpoint()
+    ids = named.groupBy("component").agg(F.min("first_key").alias("component_id"),
+                                         F.count(F.lit(1)).alias("n"))
+    groups = join_uneven(named, ids, "component", named.count()).select(
+        "fingerprint", "component_id", F.col("rows").alias("n"))
+    return join_uneven(prints, groups, "fingerprint", prints.count()).select(
         F.col("key").alias(key), "fingerprint", "component_id")
 
 
@@ -178,13 +181,14 @@ def drop_near_duplicates(df: DataFrame, key: str, text: str = "text", shingle_wo
     """The row with the smallest key of every near-duplicate group, with all its columns.
 
     Null keys come last.  Rows of a group that share its smallest key are told apart by their
-    text, and only one of them stays.  Rows of different groups never replace each other,
+    text's 64-bit digest, and only one of them stays.  Rows of different groups never replace each other,
     whatever their keys.
     """
     place = F.struct(df[key].isNull().alias("no_key"), df[key].alias("key"),
                      F.xxhash64(df[text]).alias("digest"))
     groups = near_duplicate_groups(df.select(place.alias("place"), df[text].alias("body")),
                                    "place", "body", shingle_words, max_bits)
-    kept = groups.where(F.col("place") == F.col("component_id")) \
-        .select(F.col("place").alias("kept_place")).distinct()
-    return df.join(kept, place == kept["kept_place"], "left_semi").dropDuplicates([key, text])
+    kept = groups.where(F.col("place") == F.col("component_id")).select("place").distinct()
+    # The join deals rows by place already, so repeats go without moving texts again.
+    rows = df.select(F.struct("*").alias("row"), place.alias("place"))
+    return rows.join(kept, "place", "left_semi").dropDuplicates(["place"]).select("row.*")

@@ -128,3 +128,16 @@ def test_pipeline_runs_on_odd_rows(spark, odd):
         assert kept.columns == docs.columns and 0 < kept.count()
         docs = kept
     assert corpus_pipeline.write_tokens(spark, docs, odd).count() == docs.count()
+
+
+def test_stages_keep_all_columns_and_take_empty_tables(spark, odd):
+    names = ["toxic_score", "benchmark_overlap", "COPIES", "source_size", "target", "score", "document"]
+    docs = spark.read.parquet(f"{odd}/documents.parquet").select(
+        "*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, odd)
+        assert kept.columns == docs.columns, name
+        rows = kept.select("doc_id", *names).collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names), name
+        assert stage(spark, docs.limit(0), odd).count() == 0, name
+    assert corpus_pipeline.write_tokens(spark, docs.limit(0), odd).count() == 0
