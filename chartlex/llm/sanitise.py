@@ -18,7 +18,7 @@ from operator import eq
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlex.llm.words import plain_words
@@ -33,8 +33,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Disclosing terms that one pass over the texts looks for.
 TERMS_PER_PASS = 200_000
-#: Pairs of a value and a word that a task adds up before it passes them on.
-PAIRS_PER_TASK = 200_000
+#: Texts with a value and a word that are compared with each other, at most.
+COMPARED = 64
 #: Different words whose texts a task counts before it passes them on.
 WORDS_PER_TASK = 500_000
 #: Texts that share this part of their three-word runs count as copies.
@@ -122,39 +122,32 @@ def _texts_with_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield pd.DataFrame(rows, columns=["held", "words", "sketch"])
 
 
-def _pairs(texts: DataFrame, enough: int) -> DataFrame:
-    """``value``, ``term`` and ``together``, the texts with both, if ``enough`` of them differ.
+def _counted_pairs(seen: DataFrame, texts: DataFrame, least: int, threshold: float) -> DataFrame | None:
+    """Pairs of a protected value and a word that may reveal it, one row per text with both.
 
-    Each task adds up its own texts first.
+    A word that stands in many more texts than the value cannot reach the threshold, and
+    neither can a value or word in fewer than ``least`` texts.  They are left out before any
+    pair is formed, so a long list of addresses is not paired with every word beside it.
     """
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[tuple[str, str], tuple[int, list[bytes]]] = {}
-
-        def rows() -> pd.DataFrame:
-            return pd.DataFrame([(*pair, n, kept) for pair, (n, kept) in found.items()],
-                                columns=["value", "term", "together", "sketches"])
-
-        for batch in batches:
-            for held, words, sketch in zip(batch["held"], batch["words"], batch["sketch"]):
-                for value in held:
-                    for term in words:
-                        n, kept = found.get((value, term), (0, []))
-                        found[value, term] = n + 1, _different([*kept, sketch], enough)
-                    if len(found) >= PAIRS_PER_TASK:
-                        yield rows()
-                        found.clear()
-        yield rows()
-
-    @F.pandas_udf("int")
-    def differing(sketches: pd.Series) -> pd.Series:
-        return pd.Series([len(_different(s, enough)) for s in sketches], dtype="int32")
-
-    return (texts.mapInPandas(add_up, "value string, term string, together long, sketches array<binary>")
-            .groupBy("value", "term")
-            .agg(F.sum("together").alias("together"),
-                 F.flatten(F.collect_list("sketches")).alias("sketches"))
-            .where((F.col("together") >= enough) & (differing("sketches") >= enough))
-            .drop("sketches"))
+    held = seen.select("id", "sketch", F.explode("held").alias("value"))
+    values = (held.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+              .where(F.col("with_value") >= least).checkpoint())
+    if values.isEmpty():
+        return None
+    count = float(texts.count())
+    # From: disclosure >= threshold, with the value in all of the word's texts at best.
+    most = F.pow("with_value", F.lit(threshold)) * F.lit(count ** (1 - threshold)) + 1e-6
+    repeated = held.join(values.withColumn("most", most), "value").checkpoint()
+    words = seen.join(repeated.groupBy("id").agg(F.max("most").alias("at_most")), "id").select(
+        "id", "at_most", F.explode("words").alias("term"))
+    # Read back from files, so that Spark knows how many terms there are.
+    path = scratch_path(texts.sparkSession, "judged-terms")
+    words.select("term").distinct().write.parquet(path)
+    counts = _texts_with(texts, texts.sparkSession.read.parquet(path)).where(F.col("with_term") >= least)
+    rare = words.join(counts, "term").where(F.col("with_term") <= F.col("at_most")).drop("at_most")
+    return (rare.join(repeated, "id").where(F.col("with_term") <= F.col("most"))
+            .select("value", "term", "with_value", "with_term", "sketch",
+                    F.lit(count).alias("texts")).checkpoint())
 
 
 def disclosing_terms(df: DataFrame, text: str = "text", least_contexts: int = 3,
@@ -165,32 +158,34 @@ def disclosing_terms(df: DataFrame, text: str = "text", least_contexts: int = 3,
     away: 1 if the value is in every text with the word, 0 if they are independent.  The word
     may stand anywhere in a text with the value.  Only words that share ``least_contexts``
     different texts with the value are judged, so copies of one text prove nothing, slightly
-    changed ones included.
+    changed ones included.  The texts compared for that are the ``COMPARED`` first ones by
+    sketch, which are the same however the table is split.
     """
     seen = (df.select(text).mapInPandas(
         _texts_with_values, "held array<string>, words array<string>, sketch binary")
         .withColumn("id", F.monotonically_increasing_id()).checkpoint())
-    held = seen.select("id", F.explode("held").alias("value"))
-    # A value in fewer texts cannot have enough different ones.
-    values = (held.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-              .where(F.col("with_value") >= least_contexts).checkpoint())
-    repeated = held.join(values, "value", "left_semi").groupBy("id").agg(
-        F.collect_list("value").alias("held"))
-    pairs = _pairs(seen.drop("held").join(repeated, "id").select("held", "words", "sketch"),
-                   least_contexts).checkpoint()
-    if pairs.isEmpty():
-        return pairs.select("term", F.lit(0.0).alias("disclosure"))
-    count = df.count()
-    # Read back from files, so that Spark knows how many terms there are.
-    judged = scratch_path(df.sparkSession, "judged-terms")
-    pairs.select("term").distinct().write.parquet(judged)
-    counts = _texts_with(df.select(text), df.sparkSession.read.parquet(judged))
+    pairs = _counted_pairs(seen, df.select(text), least_contexts, threshold)
+    if pairs is None:
+        return seen.select(F.lit("").alias("term"), F.lit(0.0).alias("disclosure")).limit(0)
     chance = F.least(F.col("together") / F.col("with_term"), F.lit(1.0))
-    base = F.least(F.col("with_value") / F.lit(float(count)), F.lit(0.999999))
-    return (pairs.join(values, "value").join(counts, "term")
-            .withColumn("disclosure", 1 - F.log(chance) / F.log(base))
-            .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
-            .where(F.col("disclosure") >= threshold))
+    base = F.least(F.col("with_value") / F.col("texts"), F.lit(0.999999))
+    telling = (pairs.groupBy("value", "term", "with_value", "with_term", "texts")
+               .agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= least_contexts)
+               .select("value", "term", (1 - F.log(chance) / F.log(base)).alias("disclosure"))
+               .where(F.col("disclosure") >= threshold))
+    first = Window.partitionBy("value", "term").orderBy("sketch")
+    compared = (pairs.join(telling, ["value", "term"], "left_semi").select("value", "term", "sketch")
+                .distinct().withColumn("place", F.row_number().over(first))
+                .where(F.col("place") <= COMPARED)
+                .groupBy("value", "term").agg(F.sort_array(F.collect_list("sketch")).alias("sketches")))
+
+    @F.pandas_udf("int")
+    def differing(sketches: pd.Series) -> pd.Series:
+        return pd.Series([len(_different(s, least_contexts)) for s in sketches], dtype="int32")
+
+    proven = compared.where(differing("sketches") >= least_contexts).select("value", "term")
+    return (telling.join(proven, ["value", "term"])
+            .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
 
 
 def _slices(terms: DataFrame) -> Iterator:

@@ -129,6 +129,9 @@ def test_a_name_far_from_the_number_it_reveals_is_found(spark):
         assert clean[i].startswith("Dear <term>\n") and clean[i].endswith("Yours, phone <phone>")
         assert clean[i].count("<term>") == 1
     assert all("<term>" not in clean[i] for i in clean if i >= 100)
+    # However the table is split, the same words are found.
+    again = find_personal_data(spark.createDataFrame(rows[::-1], "id long, text string").repartition(7))
+    assert {r["id"]: r["spans"] for r in again.collect()} == {r["id"]: r["spans"] for r in found.collect()}
 
 
 def test_texts_are_counted_for_a_table_of_terms(spark):
