@@ -166,13 +166,14 @@ def report_key_values(report: DataFrame) -> DataFrame:
     )
 
 
-def write_report_text(report: DataFrame, path: str, single_file: bool = True) -> None:
+def write_report_text(report: DataFrame, path: str, single_file: bool = True,
+                      inputs: list[str] | None = None) -> None:
     """Write ``key<TAB>sentence`` lines in ascending byte order of the key.
 
-    Earlier output at ``path`` is replaced.
+    Earlier output at ``path`` is replaced; a path that overlaps ``inputs`` is refused.
     """
     lines = report_key_values(report).orderBy("key")
-    write_key_values(lines, path, "key", "value", single_file=single_file)
+    write_key_values(lines, path, "key", "value", single_file=single_file, inputs=inputs)
 
 
 def sorted_report(report: DataFrame) -> DataFrame:
@@ -224,7 +225,8 @@ def sort_by_key_job(spark: SparkSession, base: str) -> DataFrame:
 def monthly_chart_report_text_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the report as one ordered text file and return its lines read back."""
     out = scratch_path(spark, "monthly_chart_report_text")
-    write_report_text(monthly_chart_report(_entries(spark, base)), out, single_file=True)
+    write_report_text(monthly_chart_report(_entries(spark, base)), out, single_file=True,
+                      inputs=[f"{base}/chart_entries.parquet"])
     return read_key_values(spark, out, split_at="first")
 
 

@@ -28,6 +28,9 @@ from chartlex.sources import batches
 from chartlex.sources.tables import read_table, scratch_path
 
 REPORT_KEYS = ["country", "month"]
+#: Columns of the upserted report table.
+REPORT_TABLE = ("country string, month string, top_name string, max_score float, avg_score double, "
+                "n_rows bigint")
 
 
 def _month():
@@ -184,14 +187,18 @@ def word_count_incremental_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_chart_report_upsert_job(spark: SparkSession, base: str) -> DataFrame:
-    """Build the stored report table from daily increments, in three runs, and return it."""
+    """Build the stored report table from daily increments, in three runs, and return it.
+
+    An empty chart table gives an empty report.
+    """
     root = scratch_path(spark, "chart_report_table")
     entries = read_table(spark, base, "chart_entries")
     day = F.to_date("received_at")
     first, last = entries.agg(F.min(day), F.max(day)).first()
     for part in (1, 2, 3) if first else ():
         upsert_increments(entries, root, through=str(first + (last - first) * part / 3))
-    return read_report_table(spark, root)
+    report = read_report_table(spark, root)
+    return report if report is not None else spark.createDataFrame([], REPORT_TABLE)
 
 
 # ---- the same results stated in SQL (DuckDB), used to test the jobs ----------------

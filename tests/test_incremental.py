@@ -86,3 +86,10 @@ def test_upsert_day_by_day_equals_all_at_once_and_reruns_are_noops(spark, tmp_pa
         charted_rows(entries).groupBy("country", month_bucket("snapshot_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("n_rows")), KEYS)
     assert a == normalize(report.collect(), 9)
+
+
+def test_an_empty_chart_table_gives_an_empty_report(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "chart_entries").limit(0).write.parquet(f"{tmp_path}/chart_entries.parquet")
+    report = incremental.monthly_chart_report_upsert_job(spark, str(tmp_path))
+    assert report.columns == [*KEYS, "top_name", "max_score", "avg_score", "n_rows"]
+    assert report.count() == 0
