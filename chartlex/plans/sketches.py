@@ -20,8 +20,6 @@ from chartlex.sources.tables import read_table
 QUANTILE_ACCURACY = 1_000
 # Frequent-items sketch: items tracked per sketch (upper bound 1,000,000).
 TOP_ITEMS_TRACKED = 65_536
-# Sketch groups of the first merge level of the frequent-items tree.
-TOP_SKETCH_FAN_IN = 64
 
 
 def approx_distinct_tracks(entries: DataFrame) -> DataFrame:
@@ -56,7 +54,7 @@ def approx_distinct_words(corpus: DataFrame) -> DataFrame:
 
 def approx_top_words(corpus: DataFrame, k: int = 100,
                      items_tracked: int = TOP_ITEMS_TRACKED,
-                     min_share: float = 0.001, fan_in: int = TOP_SKETCH_FAN_IN) -> DataFrame:
+                     min_share: float = 0.001) -> DataFrame:
     """Frequent non-empty tokens with over-estimated counts, from a frequent-items sketch.
 
     ``n_est`` lies between a word's exact count and that count plus the sketch's
@@ -64,12 +62,12 @@ def approx_top_words(corpus: DataFrame, k: int = 100,
     does not clear ``min_share`` by more than that error are left out, so every
     returned word is at least that frequent.
 
-    Sketches are merged as a two-level tree: each task's sketch goes to one of
-    ``fan_in`` groups, and only the ``fan_in`` group sketches meet in the final
-    merge, so no single task receives a sketch from every input split.
+    Sketches are merged as a two-level tree whose levels grow alike: tasks k*k to
+    (k+1)*(k+1)-1 form group k, and only the groups' sketches meet in the final merge.
+    With a million input splits, no task merges more than 2,000 sketches.
     """
     words = word_tokens(corpus).where(F.col("word") != "")
-    tagged = words.select("word", F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_g"))
+    tagged = words.select("word", F.floor(F.sqrt(F.spark_partition_id())).alias("_g"))
     groups = tagged.groupBy("_g").agg(
         F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(items_tracked)).alias("_s"),
         F.count(F.lit(1)).alias("_n"))

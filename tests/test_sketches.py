@@ -60,7 +60,7 @@ def test_top_words_bounds(spark, sf001, odd):
         exact = {r.word: r.n for r in word_count(corpus).collect() if r.word != ""}
         total = sum(exact.values())
         for source in (corpus, corpus.repartition(23)):
-            got = {r.word: r.n_est for r in sketches.approx_top_words(source, fan_in=4).collect()}
+            got = {r.word: r.n_est for r in sketches.approx_top_words(source).collect()}
             assert len(got) <= 100
             for w, n in exact.items():
                 if n > 0.01 * total:
