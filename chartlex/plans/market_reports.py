@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlex.plans.chart_reports import charted_rows, label_months, month_start
@@ -58,9 +58,31 @@ def artist_chart_report(entries: DataFrame) -> DataFrame:
         F.min("_best").alias("best_rank")))
 
 
+def hit_origins(entries: DataFrame) -> DataFrame:
+    """How often tracks of several markets began in each market, and how late it usually is.
+
+    A track's delay in a market is the days since its first chart day anywhere.  The window
+    holds one row per market of a track, and the median counts equal delays together.
+    """
+    entered = (charted_rows(entries).where("country <> ''").groupBy("track_id", "country")
+               .agg(F.min("snapshot_date").alias("_entered")))
+    track = Window.partitionBy("track_id")
+    spread = entered.select(
+        "country", F.date_diff("_entered", F.min("_entered").over(track)).alias("_delay"),
+        F.count("*").over(track).alias("_markets")).where("_markets > 1")
+    return spread.groupBy("country").agg(
+        F.count("*").alias("n_tracks"), F.count_if(F.col("_delay") == 0).alias("n_first"),
+        F.median("_delay").alias("median_delay"))
+
+
 # ---- jobs over the tables folder -------------------------------------------------
 
 
+def hit_origins_job(spark: SparkSession, base: str) -> DataFrame:
+    """Markets that spot hits first."""
+    return hit_origins(read_table(spark, base, "chart_entries"))
+
+
 def market_similarity_job(spark: SparkSession, base: str) -> DataFrame:
     """Markets that chart the same tracks, per month."""
     return market_similarity(read_table(spark, base, "chart_entries"))
@@ -89,6 +111,18 @@ FROM shared s JOIN sizes a ON a.month = s.month AND a.country = market_a
               JOIN sizes b ON b.month = s.month AND b.country = market_b
 """
 
+HIT_ORIGINS_SQL = """
+WITH entered AS (
+    SELECT track_id, country, min(snapshot_date) AS day FROM chart_entries
+    WHERE snapshot_date IS NOT NULL AND country <> '' GROUP BY track_id, country),
+spread AS (
+    SELECT country, day - min(day) OVER track AS delay, count(*) OVER track AS markets
+    FROM entered WINDOW track AS (PARTITION BY track_id))
+SELECT country, count(*) AS n_tracks, count(*) FILTER (WHERE delay = 0) AS n_first,
+       median(delay) AS median_delay
+FROM spread WHERE markets > 1 GROUP BY country
+"""
+
 ARTIST_CHART_REPORT_SQL = """
 WITH credited AS (
     SELECT *, strftime(snapshot_date, '%Y-%m') AS month,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlex.functions.text import drop_final_empty, split_at_line_breaks
-from chartlex.plans.chart_reports import label_months, month_start
+from chartlex.plans.chart_reports import charted_rows, label_months, month_start
 from chartlex.sources.csv import chart_fields_text
 from chartlex.sources.tables import read_table
 
@@ -61,6 +61,30 @@ def play_weighted_report(plays: DataFrame, entries: DataFrame,
         F.try_divide("_total", "scored_plays").alias("avg_score")))
 
 
+def chart_play_reconciliation(plays: DataFrame, entries: DataFrame) -> DataFrame:
+    """Tracks that chart, are played, or both, per market and month.
+
+    ``chart_days`` and ``best_rank`` are null for tracks that do not chart there, ``plays`` for
+    tracks without a usable play-count line.  Both feeds are added up per market, month and
+    track before they meet.
+    """
+    keys = ["market", "month", "track_id"]
+    charted = charted_rows(entries).groupBy(
+        F.col("country").alias("market"), month_start().alias("month"), "track_id").agg(
+        F.size(F.collect_set("snapshot_date")).cast("long").alias("chart_days"),
+        F.min("daily_rank").alias("best_rank"))
+    played = plays.groupBy("market", month_start("play_date").alias("month"), "track_id").agg(
+        F.sum("plays").alias("plays"))
+    return label_months(charted.join(played, keys, "full").select(
+        *keys, "chart_days", "best_rank", "plays"))
+
+
+def chart_play_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
+    """Compare the chart table with the landed play-count lines."""
+    return chart_play_reconciliation(counted_plays(read_table(spark, base, "play_csv_lines")),
+                                     read_table(spark, base, "chart_entries"))
+
+
 def play_weighted_report_job(spark: SparkSession, base: str) -> DataFrame:
     """The play-weighted danceability of the landed play-count lines."""
     return play_weighted_report(counted_plays(read_table(spark, base, "play_csv_lines")),
