@@ -25,9 +25,6 @@ _PLAIN = "[a-z \\t-\\r\\x{80}-\\x{10FFFF}]+"
 #: Classes counted among the remaining marks; other marks form one more class.
 _MARK_CLASSES = ("[A-Z]", "[0-9]", "[.,;:!?'\"()-]", "[#*$%&|<>]")
 
-#: Most windows of a text whose hashes are compared rounded.
-ROUNDED_WINDOWS = 100_000
-
 
 @dataclass(frozen=True)
 class DivergenceRules:
@@ -88,9 +85,8 @@ def common_words(df: DataFrame, text: str, language: str, rules: DivergenceRules
 def _with_repeated_words(df: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: word places inside three-word windows that occur again.
 
-    Each window becomes one number: its hash, rounded down to a multiple of the number of
-    windows, plus its place.  In sorted order, equal windows are then neighbours.  Rounding
-    would make different windows equal in very long texts, which sort whole hashes instead.
+    The 64-bit hashes of the windows are sorted together with their places, which brings equal
+    windows side by side.  Texts without a repeated window are not sorted.
     """
     count = F.size("hashes")
     windows = F.array_compact(F.zip_with(
@@ -98,27 +94,17 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
                    lambda a, b: a.bitwiseXOR(F.shiftleft(b, 1))),
         F.slice("hashes", F.lit(3), count), lambda ab, c: ab.bitwiseXOR(F.shiftleft(c, 2))))
     df = _with(df, "windows", windows)
-    n = F.size("windows")
-    keys = F.sort_array(F.transform("windows", lambda h, i: (
-        F.shiftright(h, 1) - F.pmod(F.shiftright(h, 1), n) + i)))
-    repeats = F.size(F.array_distinct("windows")) < n
-    df = _with(df, "keys", F.when((n <= ROUNDED_WINDOWS) & repeats, keys)
-               .otherwise(F.array().cast("array<bigint>")))
-    whole = F.sort_array(F.transform("windows", lambda h, i: F.struct(
-        h.alias("hash"), i.cast("long").alias("place"))))
-    df = _with(df, "whole", F.when((n > ROUNDED_WINDOWS) & repeats, whole)
-               .otherwise(F.array().cast("array<struct<hash:bigint,place:bigint>>")))
-    long_twins = F.array_compact(F.zip_with(
-        "whole", F.slice("whole", F.lit(2), F.size("whole")),
-        lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["place"], b["place"]))))
+    ordered = F.sort_array(F.transform("windows", lambda h, i: F.struct(
+        h.alias("hash"), i.alias("place"))))
+    df = _with(df, "ordered", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), ordered)
+               .otherwise(F.array().cast("array<struct<hash:bigint,place:int>>")))
     twins = F.array_compact(F.zip_with(
-        "keys", F.slice("keys", F.lit(2), F.size("keys")),
-        lambda a, b: F.when(a - F.pmod(a, n) == b - F.pmod(b, n),
-                            F.array(F.pmod(a, n), F.pmod(b, n)))))
+        "ordered", F.slice("ordered", F.lit(2), F.size("ordered")),
+        lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["place"], b["place"]))))
     places = F.array_distinct(F.flatten(F.transform(
-        F.array_distinct(F.flatten(F.concat(twins, long_twins))), lambda i: F.array(i, i + 1, i + 2))))
+        F.array_distinct(F.flatten(twins)), lambda i: F.array(i, i + 1, i + 2))))
     return df.withColumn("n_repeat_words", F.size(places).cast("long")).drop(
-        "windows", "keys", "whole")
+        "windows", "ordered")
 
 
 def _distance(mine: str, reference: str) -> Column:
