@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from operator import eq
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlex.llm.words import plain_words
@@ -33,8 +33,6 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Disclosing terms that one pass over the texts looks for.
 TERMS_PER_PASS = 200_000
-#: Texts with a value and a word that are compared with each other, at most.
-COMPARED = 64
 #: Different words whose texts a task counts before it passes them on.
 WORDS_PER_TASK = 500_000
 #: Texts that share this part of their three-word runs count as copies.
@@ -94,15 +92,21 @@ def _alike(a: bytes, b: bytes) -> bool:
     return sum(map(eq, a, b)) >= ALIKE * len(a)
 
 
-def _different(sketches: Iterable[bytes], enough: int) -> list[bytes]:
-    """Sketches of texts that are no copies of each other, ``enough`` at most."""
-    kept: list[bytes] = []
-    for sketch in sketches:
-        if len(kept) == enough:
-            break
-        if not any(_alike(sketch, k) for k in kept):
-            kept.append(sketch)
-    return kept
+def _in_different_texts(found: DataFrame, enough: int) -> DataFrame:
+    """Pairs ``value`` and ``term`` of ``found`` that stand in ``enough`` texts that differ.
+
+    The first text of each pair, by sketch, removes its copies; the first of the others removes
+    its own, and so on.  Every text is compared, and none are gathered in one place.
+    """
+    @F.pandas_udf("boolean")
+    def differ(sketches: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([not _alike(a, b) for a, b in zip(sketches, others)], dtype="bool")
+
+    for _ in range(enough - 1):
+        first = found.groupBy("value", "term").agg(F.min("sketch").alias("first"))
+        found = found.join(first, ["value", "term"]).where(differ("sketch", "first")).drop(
+            "first").checkpoint()
+    return found.select("value", "term").distinct()
 
 
 def _texts_with_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,8 +162,7 @@ def disclosing_terms(df: DataFrame, text: str = "text", least_contexts: int = 3,
     away: 1 if the value is in every text with the word, 0 if they are independent.  The word
     may stand anywhere in a text with the value.  Only words that share ``least_contexts``
     different texts with the value are judged, so copies of one text prove nothing, slightly
-    changed ones included.  The texts compared for that are the ``COMPARED`` first ones by
-    sketch, which are the same however the table is split.
+    changed ones included.
     """
     seen = (df.select(text).mapInPandas(
         _texts_with_values, "held array<string>, words array<string>, sketch binary")
@@ -173,17 +176,9 @@ def disclosing_terms(df: DataFrame, text: str = "text", least_contexts: int = 3,
                .agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= least_contexts)
                .select("value", "term", (1 - F.log(chance) / F.log(base)).alias("disclosure"))
                .where(F.col("disclosure") >= threshold))
-    first = Window.partitionBy("value", "term").orderBy("sketch")
-    compared = (pairs.join(telling, ["value", "term"], "left_semi").select("value", "term", "sketch")
-                .distinct().withColumn("place", F.row_number().over(first))
-                .where(F.col("place") <= COMPARED)
-                .groupBy("value", "term").agg(F.sort_array(F.collect_list("sketch")).alias("sketches")))
-
-    @F.pandas_udf("int")
-    def differing(sketches: pd.Series) -> pd.Series:
-        return pd.Series([len(_different(s, least_contexts)) for s in sketches], dtype="int32")
-
-    proven = compared.where(differing("sketches") >= least_contexts).select("value", "term")
+    compared = pairs.join(telling, ["value", "term"], "left_semi").select(
+        "value", "term", "sketch").distinct().checkpoint()
+    proven = _in_different_texts(compared, least_contexts)
     return (telling.join(proven, ["value", "term"])
             .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
 

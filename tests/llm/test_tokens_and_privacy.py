@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chartlex.llm import jobs
-from chartlex.llm.sanitise import _texts_with, find_personal_data, pattern_spans, redact
+from chartlex.llm.sanitise import _texts_with, disclosing_terms, find_personal_data, pattern_spans, redact
 from chartlex.llm.token_counts import with_token_counts
 from chartlex.llm.token_files import pack, read_token_files, unpack, write_token_files
 from chartlex.sources.tables import scratch_path
@@ -138,3 +138,18 @@ def test_texts_are_counted_for_a_table_of_terms(spark):
     texts = spark.createDataFrame([("A b a",), ("b c",), (None,), ("d",), ("b",)], "text string")
     terms = spark.createDataFrame([("a",), ("b",), ("none",)], "term string")
     assert {tuple(r) for r in _texts_with(texts, terms).collect()} == {("a", 1), ("b", 3)}
+
+
+def test_terms_are_proven_by_different_texts_however_many_copies_come_first(spark):
+    # Made-up letters: near copies of one text, and for one of two names also two other texts.
+    def letter(seed, name, mail):
+        rng = random.Random(seed)
+        return " ".join([name, *(f"w{rng.randrange(10**6)}" for _ in range(60)), mail])
+
+    rows = [f"{letter(seed, name, mail)} x{i}" for i in range(150)
+            for seed, name, mail in ((1, "Quillon", "q@example.org"), (2, "Tarvish", "t@example.org"))]
+    rows += [letter(s, "Quillon", "q@example.org") for s in (3, 4)]
+    rows += [letter(s, f"n{s}", "") for s in range(5, 900)]
+    texts = spark.createDataFrame([(t,) for t in rows], "text string")
+    found = [{r["term"] for r in disclosing_terms(texts.repartition(n)).collect()} for n in (2, 5)]
+    assert "quillon" in found[0] and "tarvish" not in found[0] and found[0] == found[1]
