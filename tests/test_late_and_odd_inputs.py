@@ -82,8 +82,13 @@ def test_files_of_one_name_in_two_folders_are_both_loaded(spark, tmp_path):
     table = str(tmp_path / "table")
     for n, folder in enumerate(("one", "two", "one")):
         jobs.chart_csv_ingest_stream(spark, str(tmp_path / folder), table, str(tmp_path / f"state-{n}"))
+    put(tmp_path, "three/2024-01.csv", ["head", chart_line("C")])
+    for folder in ("three", "one", "three"):
+        source = str(tmp_path / folder)
+        lines = read_numbered_lines(spark, source).withColumnRenamed("value", "line")
+        chart_csv.ingest_chart_csv(lines, table, source)
     rows = chart_csv.read_ingested(spark, table).collect()
-    assert sorted((r["file_path"], r["name"]) for r in rows) == [("2024-01.csv", "A"), ("2024-01.csv", "B")]
+    assert sorted((r["file_path"], r["name"]) for r in rows) == [("2024-01.csv", name) for name in "ABC"]
 
 
 def test_a_day_still_filling_waits_for_a_later_upsert(spark, tmp_path):
