@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chartlex.operators.aggregates import merge_summaries, partial_summary
 from chartlex.plans.chart_reports import charted_rows, label_months, month_start
 from chartlex.sources import batches
-from chartlex.streaming.jobs import _finish, _parquet_stream, _trigger
+from chartlex.streaming.jobs import _finish, _parquet_stream, _size_shuffles, _trigger
 
 #: Days after a month's end for which its rows still count.
 CLOSING_DAYS = 45
@@ -85,7 +85,7 @@ def read_closed_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def closing_chart_report_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
-                                days: int = CLOSING_DAYS, files_per_batch: int = 1,
+                                days: int = CLOSING_DAYS, files_per_batch: int | None = 1,
                                 schema: T.StructType | None = None, available_now: bool = True,
                                 interval: str = "1 minute") -> StreamingQuery:
     """Keep the tables under ``root`` current over a stream of chart-row files.
@@ -94,6 +94,7 @@ def closing_chart_report_stream(spark: SparkSession, source: str, root: str, che
     ``checkpoint``; a micro-batch that was stored before the stop is not stored twice.
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
+        _size_shuffles(batch, spark)
         fold_arrivals(batch, root, f"{checkpoint}#{epoch_id}", days)
         publish_closed(batch.sparkSession, root, days)
 

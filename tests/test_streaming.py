@@ -93,6 +93,18 @@ def test_csv_ingest_stream_matches_batch_ingest(spark, tmp_path):
     assert [(r.file_path, r.line_no, r.reason) for r in bad] == [("a/2.csv", 10, "bad_date")]
 
 
+def test_many_small_csv_files_share_a_micro_batch(spark, tmp_path):
+    landing, root, ck = tmp_path / "landing", str(tmp_path / "table"), tmp_path / "ck"
+    landing.mkdir()
+    for first in (0, 12):
+        for i in range(first, first + 12):
+            (landing / f"{i:02d}.csv").write_text(f"{HEADER}\n{chart_line(f'T{i}', 'GR', '2024-01-05', '0.5')}\n")
+        jobs.chart_csv_ingest_stream(spark, str(landing), root, str(ck), files_per_batch=None)
+    assert sorted(f.name for f in (ck / "commits").iterdir() if f.name.isdigit()) == ["0", "1"]
+    rows = chart_csv.read_ingested(spark, root).select("file_path", "line_no", "name").collect()
+    assert sorted(map(tuple, rows)) == [(f"{i:02d}.csv", 2, f"T{i}") for i in range(24)]
+
+
 def test_watermark_report_closes_months_and_drops_late_rows(spark, tmp_path):
     schema = ("country string, snapshot_date string, name string, danceability float, "
               "ingest_seq bigint, received_at timestamp_ntz")
