@@ -2,7 +2,8 @@
 
 The space of audio scores is cut into boxes that hold about equally many tracks.  The neighbours
 inside a track's own box limit how far the others can be, so only boxes within that distance are
-searched.  The cuts come from a bounded sample; they decide the work, never the result.
+searched.  Inside a box the same holds for smaller ones, its leaves.  The cuts between boxes come
+from a bounded sample; they decide the work, never the result.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from chartlex.sources.tables import read_table, scratch_path
 #: Most points that the cuts are chosen from.
 SAMPLE = 100_000
 #: Points that a box should hold.
-BOX_POINTS = 1_000
+BOX_POINTS = 8_000
+#: Most points of a leaf.
+LEAF_POINTS = 250
 #: Searches of one box that a task does at a time.
-SEARCHES_PER_TASK = 20_000
-#: Distances held in memory at once.
-DISTANCES = 4_000_000
+SEARCHES_PER_TASK = 50_000
+#: Searches whose finds are held in memory at once.
+SEARCHES_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -89,15 +92,52 @@ def cut_space(sample: np.ndarray, points_per_box: float) -> Boxes:
     return Boxes(np.array(low), np.array(high), [tuple(c) for c in cuts])
 
 
-def _distances(asked: np.ndarray, points: np.ndarray):
-    """Distances of ``asked`` to all ``points``, some rows at a time: ``(first row, distances)``."""
-    rows = max(1, DISTANCES // max(1, len(points)))
-    for first in range(0, len(asked), rows):
-        part = asked[first:first + rows]
-        total = np.zeros((len(part), len(points)))
-        for measure in range(points.shape[1]):
-            total += (part[:, measure, None] - points[None, :, measure]) ** 2
-        yield first, np.sqrt(total)
+def _leaves(points: np.ndarray) -> list[np.ndarray]:
+    """The rows of ``points``, divided into leaves."""
+    leaf = cut_space(points, LEAF_POINTS).of(points)
+    order = np.argsort(leaf, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(leaf[order])) + 1)
+
+
+def _distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Distances between points, whose measures are in the last dimension."""
+    return np.sqrt(sum((some[..., m] - others[..., m]) ** 2 for m in range(some.shape[-1])))
+
+
+def _nearest(asked: np.ndarray, reach: np.ndarray, held: np.ndarray, leaves: list[np.ndarray],
+             k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first ``k`` + 1 of ``held`` within ``reach`` of each asked point.
+
+    Returns rows of ``asked``, rows of ``held`` and distances, by asked row, distance and held row.
+    """
+    parts = []
+    for rows in leaves:
+        points = held[rows]
+        squares = (points ** 2).sum(axis=1)
+        parts.append((rows, points.min(axis=0), points.max(axis=0), squares.max(),
+                      np.vstack([-2 * points.T, squares])))
+    kept = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for first in range(0, len(asked), SEARCHES_AT_ONCE):
+        some, limit = asked[first:first + SEARCHES_AT_ONCE], reach[first:first + SEARCHES_AT_ONCE]
+        length = (some ** 2).sum(axis=1)
+        wide = np.column_stack([some, np.ones(len(some))])
+        found = [kept[0]]
+        for rows, low, high, longest, factors in parts:
+            gap = np.maximum(np.maximum(low - some, some - high), 0)
+            at = np.flatnonzero((gap ** 2).sum(axis=1) <= limit ** 2 * (1 + 1e-9))
+            # Squared distances less the asked point's own square; rounding may add a few finds.
+            most = limit[at] ** 2 - length[at] + 1e-12 * (length[at] + longest)
+            i, j = np.nonzero(wide[at] @ factors <= most[:, None])
+            i, j = at[i], rows[j]
+            far = _distances(some[i], held[j])
+            near = far <= limit[i]
+            found.append((i[near], j[near], far[near]))
+        i, j, far = map(np.concatenate, zip(*found))
+        order = np.lexsort((j, far, i))
+        i, j, far = i[order], j[order], far[order]
+        place = np.arange(len(i)) - np.searchsorted(i, i)
+        kept.append((i[place <= k] + first, j[place <= k], far[place <= k]))
+    return tuple(map(np.concatenate, zip(*kept)))
 
 
 def similar_tracks(tracks: DataFrame, k: int = 10) -> DataFrame:
@@ -133,13 +173,18 @@ def similar_tracks(tracks: DataFrame, k: int = 10) -> DataFrame:
 
     def plan(group: pd.DataFrame) -> pd.DataFrame:
         """The boxes to search for each point, by the distance of its k-th neighbour in its own."""
-        own, n_ids = np.stack(group["point"]), group["ids"].map(len).to_numpy()
+        own = np.stack(group["point"])
         reach = np.full(len(own), np.inf)
-        if n_ids.sum() > k:
-            for first, far in _distances(own, own):
-                near = np.argpartition(far, min(k, len(own) - 1), axis=1)[:, :k + 1]
-                # k + 1 points hold at least k + 1 ids, the track's own among them.
-                reach[first:first + len(far)] = np.take_along_axis(far, near, axis=1).max(axis=1)
+        if group["ids"].map(len).sum() > k:
+            leaves = _leaves(own)
+            for rows in leaves:
+                if len(rows) > k:
+                    far = _distances(own[rows, None], own[None, rows])
+                    reach[rows] = np.partition(far, k, axis=1)[:, k]
+            # k + 1 points hold at least k + 1 ids, the track's own among them.
+            asked, _, far = _nearest(own, reach, own, leaves, k)
+            last = np.flatnonzero(np.diff(asked, append=-1))
+            reach[asked[last]] = far[last]
         boxes = [shared.value.within(p, d) for p, d in zip(own, reach)]
         return pd.DataFrame({"sound": group["ids"].str[0], "point": group["point"], "reach": reach,
                              "box": boxes})
@@ -160,18 +205,19 @@ def similar_tracks(tracks: DataFrame, k: int = 10) -> DataFrame:
         "slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asked) and len(held):
-            reach, ids = asked["reach"].to_numpy() * (1 + 1e-9), held["ids"].tolist()
-            for first, far in _distances(np.stack(asked["point"]), np.stack(held["point"])):
-                near = np.argpartition(far, min(k, len(held) - 1), axis=1)[:, :k + 1]
-                for row, columns in enumerate(near, first):
-                    found += [(asked["sound"].iat[row], far[row - first, c], i) for c in columns
-                              if far[row - first, c] <= reach[row] for i in ids[c]]
-        return pd.DataFrame(found, columns=["sound", "distance", "id"])
+        if not len(asked) or not len(held):
+            return pd.DataFrame({"sound": [], "distance": [], "ids": []})
+        # Of points equally far away, those with the first ids are kept.
+        held = held.iloc[np.argsort(held["ids"].str[0].to_numpy(object))]
+        points = np.stack(held["point"])
+        rows, places, far = _nearest(np.stack(asked["point"]), asked["reach"].to_numpy() * (1 + 1e-9),
+                                     points, _leaves(points), k)
+        return pd.DataFrame({"sound": asked["sound"].to_numpy()[rows], "distance": far,
+                             "ids": held["ids"].to_numpy()[places]})
 
     near = (asked.groupBy("box", "slice").cogroup(held.groupBy("box", "slice"))
-            .applyInPandas(search, "sound string, distance double, id string")
+            .applyInPandas(search, "sound string, distance double, ids array<string>")
+            .select("sound", "distance", F.explode("ids").alias("id"))
             .groupBy("sound").agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "id"))),
                                           1, k + 1).alias("near")))
     named = points.select("point", F.col("ids")[0].alias("sound")).join(near, "sound")

@@ -54,6 +54,33 @@ def test_similar_tracks_with_equal_sounds(spark, monkeypatch):
     assert st.similar_tracks(tracks.limit(0)).count() == 0
 
 
+def test_similar_tracks_equally_far_go_by_id(spark):
+    """A hundred corners are equally far from the centre and from each other."""
+    corners = [(f"t{i:03d}", *[float(i == m) for m in range(100)]) for i in range(100)]
+    tracks = spark.createDataFrame([("x", *[0.0] * 100), *corners],
+                                   ", ".join(["track_id string", *[f"m{m} double" for m in range(100)]]))
+    near = {}
+    for track, _, other, _ in sorted(map(tuple, st.similar_tracks(tracks, k=3).collect())):
+        near.setdefault(track, []).append(other)
+    assert near["x"] == ["t000", "t001", "t002"]
+    assert near["t099"] == ["x", "t000", "t001"]
+    assert near["t000"] == ["x", "t001", "t002"]
+
+
+def test_nearest_in_leaves_equals_all_distances():
+    held = np.random.default_rng(3).normal(size=(3000, 9)) * 5 + 100
+    asked, k = held[:1500] + 0.01, 10
+    leaves = st._leaves(held)
+    assert len(leaves) > 10 and sorted(np.concatenate(leaves)) == list(range(len(held)))
+    far = np.sqrt(((asked[:, None] - held[None]) ** 2).sum(axis=2))
+    want = np.argsort(far, axis=1, kind="stable")[:, :k + 1]
+    reach = np.take_along_axis(far, want, axis=1)[:, -1] * (1 + 1e-9)
+    rows, places, found = st._nearest(asked, reach, held, leaves, k)
+    assert np.array_equal(rows, np.repeat(np.arange(len(asked)), k + 1))
+    assert np.array_equal(places.reshape(want.shape), want)
+    assert np.allclose(found, far[rows, places])
+
+
 def test_forecast_beats_the_average(spark, sf001):
     found = {(r["country"], r["track_id"]): r for r in next_month_hits_job(spark, sf001).collect()}
     want = duck(sf001).sql("""
