@@ -13,6 +13,9 @@ ingest records each file in a commit log, so neither writes a row twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +40,33 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings for a stream that starts within; a stream keeps those it starts with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for a state of one summary per market-month, which stays small.
+
+    Each part of a state costs time in every micro-batch, however little it holds, so there are
+    no more parts than two per core.  A checkpoint keeps the number that it began with.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    most = 2 * spark.sparkContext.defaultParallelism
+    return {partitions: str(min(int(spark.conf.get(partitions)), most))}
+
+
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     if available_now:
         query.awaitTermination()
@@ -266,4 +296,6 @@ def monthly_chart_report_watermark(spark: SparkSession, source: str, out: str, c
                           .otherwise(F.col("avg_score"))).drop("n_nan"))
     writer = (closed.writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
-    return _finish(_trigger(writer, available_now, interval).start(), available_now)
+    with _settings(spark, _small_state(spark)):
+        query = _trigger(writer, available_now, interval).start()
+    return _finish(query, available_now)

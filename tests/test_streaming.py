@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -69,6 +70,21 @@ def test_chart_report_stream_and_dedup_stream_resume(spark, tmp_path, odd):
     assert normalize(passed.collect()) == normalize(entries.distinct().collect())
 
 
+@pytest.mark.parametrize("job", [jobs.monthly_chart_report_watermark])
+def test_report_state_has_no_more_parts_than_the_cores_need(spark, tmp_path, odd, job):
+    entries = read_table(spark, odd, "chart_entries")
+    land(stage_batches(entries, str(tmp_path / "staged"), "received_at", 1), str(tmp_path / "in"))
+    most, before = 2 * spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 5))
+    try:
+        query = job(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"),
+                    schema=entries.schema)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == most
+
+
 def test_csv_ingest_stream_matches_batch_ingest(spark, tmp_path):
     files = {
         "a/1.csv": [HEADER] + [chart_line(*r) for r in EDGE_ROWS[:7]],
