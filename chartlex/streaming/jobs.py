@@ -67,6 +67,16 @@ def _small_state(spark: SparkSession) -> dict[str, str]:
     return {partitions: str(min(int(spark.conf.get(partitions)), most))}
 
 
+#: Settings for a state that grows with the input: it lies on the executors' disks, not in
+#: their memory, and a micro-batch stores only what it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     if available_now:
         query.awaitTermination()
@@ -159,7 +169,9 @@ def chart_entries_stream_dedup(spark: SparkSession, source: str, out: str, check
                 .dropDuplicates(["ingest_seq", "_event_time"]).select(*entries.columns))
     writer = (once.writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
-    return _finish(_trigger(writer, available_now, interval).start(), available_now)
+    with _settings(spark, LARGE_STATE):
+        query = _trigger(writer, available_now, interval).start()
+    return _finish(query, available_now)
 
 
 def chart_csv_ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,

@@ -70,6 +70,14 @@ def test_chart_report_stream_and_dedup_stream_resume(spark, tmp_path, odd):
     assert normalize(passed.collect()) == normalize(entries.distinct().collect())
 
 
+def test_passed_numbers_are_kept_on_disk(spark, tmp_path, odd):
+    entries = read_table(spark, odd, "chart_entries")
+    land(stage_batches(entries, str(tmp_path / "staged"), "received_at", 1), str(tmp_path / "in"))
+    query = jobs.chart_entries_stream_dedup(spark, str(tmp_path / "in"), str(tmp_path / "out"),
+                                            str(tmp_path / "ck"), schema=entries.schema)
+    assert any(m.startswith("rocksdb") for m in query.lastProgress.stateOperators[0].customMetrics)
+
+
 @pytest.mark.parametrize("job", [jobs.monthly_chart_report_watermark])
 def test_report_state_has_no_more_parts_than_the_cores_need(spark, tmp_path, odd, job):
     entries = read_table(spark, odd, "chart_entries")
