@@ -78,7 +78,8 @@ def test_passed_numbers_are_kept_on_disk(spark, tmp_path, odd):
     assert any(m.startswith("rocksdb") for m in query.lastProgress.stateOperators[0].customMetrics)
 
 
-@pytest.mark.parametrize("job", [jobs.monthly_chart_report_watermark])
+@pytest.mark.parametrize("job", [jobs.monthly_chart_report_watermark,
+                                 jobs.monthly_chart_report_stream])
 def test_report_state_has_no_more_parts_than_the_cores_need(spark, tmp_path, odd, job):
     entries = read_table(spark, odd, "chart_entries")
     land(stage_batches(entries, str(tmp_path / "staged"), "received_at", 1), str(tmp_path / "in"))
