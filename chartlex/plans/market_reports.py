artist_chart_report: shuffle the chart rows once, by track and month

Symptom: the report shuffled 296 MB for 60 MB of chart rows, because each of its four groupings moved nearly all rows again.
Evidence: copies were removed by ingest_seq, which scatters a track's rows, so adding up before the later shuffles saved little (2.2 million rows moved after 1.3 million were read).
Fix: partition the rows by month and track once; removing copies, adding up entries and telling tracks apart all run within those partitions, and only sums per artist and month are shuffled again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 453 -> 334 s, shuffle 3.07 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 1649 -> 1148 s, shuffle 19.93 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 10 -> 25 s, peak JVM execution memory of a task 403 -> 638 MB; with hot keys, at 1 GB of input CPU 449 -> 374 s, shuffle 3.04 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -42,17 +42,19 @@ def artist_chart_report(entries: DataFrame) -> DataFrame:
     """Chart entries, tracks, markets and best position per artist and month.
 
     Every different name in ``artists`` is credited with the whole row.  Copies of a delivered
-    row count once.  Rows are read once: copies go first, then entries are added up per artist,
-    track and market, and the distinct counts run on those sums.
+    row count once.  Rows are shuffled once, by track and month: copies go, entries are added up
+    and tracks are told apart within those parts, so only sums per artist and month move again.
     """
-    rows = charted_rows(entries).groupBy("ingest_seq").agg(F.first(F.struct(
-        month_start().alias("month"), "artists", "track_id", "country", "daily_rank")).alias("_row"))
-    names = F.array_distinct(F.filter(F.split("_row.artists", ", "), lambda name: name != ""))
-    credited = rows.select(F.explode(names).alias("artist"), "_row.*")
-    sums = credited.groupBy("artist", "month", "track_id", "country").agg(
+    # The calendar and the number of markets bound the rows of a track in a month.
+    rows = (charted_rows(entries)
+            .select("ingest_seq", month_start().alias("month"), "artists", "track_id", "country", "daily_rank")
+            .repartition("month", "track_id").dropDuplicates(["month", "track_id", "ingest_seq"]))
+    sums = rows.groupBy("month", "track_id", "country", "artists").agg(
         F.count("*").alias("_n"), F.min("daily_rank").alias("_best"))
+    names = F.array_distinct(F.filter(F.split("artists", ", "), lambda name: name != ""))
+    credited = sums.select(F.explode(names).alias("artist"), "month", "track_id", "country", "_n", "_best")
     # A set of markets is small; only tracks need a distinct count.
-    return label_months(sums.groupBy("artist", "month").agg(
+    return label_months(credited.groupBy("artist", "month").agg(
         F.sum("_n").alias("n_entries"), F.count_distinct("track_id").alias("n_tracks"),
         F.size(F.collect_set(F.nullif("country", F.lit("")))).cast("long").alias("n_markets"),
         F.min("_best").alias("best_rank")))

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from chartlex.plans import chart_csv, chart_reports, word_counts
+from chartlex.plans import chart_csv, chart_reports, market_reports, word_counts
 from chartlex.sources.tables import read_table
 
 
@@ -40,6 +40,11 @@ def test_top_titles_limits_each_group_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan_of(df, "formatted")
 
 
+def test_artist_report_moves_rows_once_and_then_sums(spark, sf0001):
+    plan = plan_of(market_reports.artist_chart_report(read_table(spark, sf0001, "chart_entries")))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_csv_fields_split_once_per_line(spark, sf0001):
     df = chart_csv.chart_csv_validation(read_table(spark, sf0001, "chart_csv_lines"))
     plan = plan_of(df)
