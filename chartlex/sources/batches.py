@@ -13,7 +13,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -41,6 +41,15 @@ def read_log(spark: SparkSession, log: str) -> DataFrame | None:
     return _read_if_there(spark, log)
 
 
+def _name_batches(listing: DataFrame, batch_col: str) -> Column | None:
+    """A filter on the batches of ``listing``, or None if there are too many to name."""
+    found = [r[0] for r in listing.limit(NAMED_BATCHES + 1).collect()]
+    if len(found) > NAMED_BATCHES:
+        return None
+    named = F.col(batch_col).isin([b for b in found if b is not None])
+    return named | F.col(batch_col).isNull() if None in found else named
+
+
 def pending_batches(df: DataFrame, log: str, batch_col: str) -> DataFrame:
     """Rows of ``df`` whose batch is not committed yet.
 
@@ -52,11 +61,17 @@ def pending_batches(df: DataFrame, log: str, batch_col: str) -> DataFrame:
         return df
     fresh = df.select(batch_col).distinct().join(
         done.select(F.col("batch").alias(batch_col)), batch_col, "left_anti")
-    found = [r[0] for r in fresh.limit(NAMED_BATCHES + 1).collect()]
-    if len(found) > NAMED_BATCHES:
+    named = _name_batches(fresh, batch_col)
+    if named is None:
         return df.join(done.select(F.col("batch").alias(batch_col)), batch_col, "left_anti")
-    named = F.col(batch_col).isin([b for b in found if b is not None])
-    return df.where(named | F.col(batch_col).isNull() if None in found else named)
+    return df.where(named)
+
+
+def rows_of_batches(df: DataFrame, listing: DataFrame, batch_col: str) -> DataFrame:
+    """Rows of ``df`` whose batch stands in ``listing``, a small table."""
+    listed = listing.select(batch_col).distinct()
+    named = _name_batches(listed, batch_col)
+    return df.join(listed, batch_col, "left_semi") if named is None else df.where(named)
 
 
 def write_run(df: DataFrame, path: str, run_id: str) -> None:

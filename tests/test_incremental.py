@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartlex.functions.chart import month_bucket
 from chartlex.operators.aggregates import count_by_key, merge_counts, merge_summaries, partial_summary
 from chartlex.plans import incremental
 from chartlex.plans.chart_reports import charted_rows, monthly_chart_report
+from chartlex.sources import batches
 from chartlex.sources.tables import read_table
 from tests.helpers import normalize
 
@@ -93,3 +95,13 @@ def test_an_empty_chart_table_gives_an_empty_report(spark, sf0001, tmp_path):
     report = incremental.monthly_chart_report_upsert_job(spark, str(tmp_path))
     assert report.columns == [*KEYS, "top_name", "max_score", "avg_score", "n_rows"]
     assert report.count() == 0
+
+
+@pytest.mark.parametrize("most_named", [1000, 0])
+def test_rows_of_listed_batches(spark, monkeypatch, most_named):
+    monkeypatch.setattr(batches, "NAMED_BATCHES", most_named)
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("a", 4)], "batch string, n int")
+    listing = spark.createDataFrame([("a",), ("a",), ("c",), ("d",)], "batch string")
+    found = batches.rows_of_batches(rows, listing, "batch").select("n").collect()
+    assert sorted(r["n"] for r in found) == [1, 3, 4]
+    assert batches.rows_of_batches(rows, listing.limit(0), "batch").count() == 0

@@ -130,6 +130,17 @@ def test_many_small_csv_files_share_a_micro_batch(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(f"{i:02d}.csv", 2, f"T{i}") for i in range(24)]
 
 
+def test_csv_ingest_reads_landed_lines_three_times(spark, tmp_path):
+    landing, root, ck = tmp_path / "landing", str(tmp_path / "table"), str(tmp_path / "ck")
+    landing.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (landing / name).write_text("\n".join([HEADER] + [chart_line("T", "GR", "2024-01-05", "0.5")] * 9))
+        query = jobs.chart_csv_ingest_stream(spark, str(landing), root, ck)
+        # Once each to number the lines, for the typed rows and for the bad lines.
+        assert query.lastProgress.numInputRows == 3 * 10
+    assert chart_csv.read_ingested(spark, root).count() == 18
+
+
 def test_watermark_report_closes_months_and_drops_late_rows(spark, tmp_path):
     schema = ("country string, snapshot_date string, name string, danceability float, "
               "ingest_seq bigint, received_at timestamp_ntz")
