@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,14 +39,18 @@ def fold_arrivals(batch: DataFrame, root: str, name: str, days: int = CLOSING_DA
     spark, log = batch.sparkSession, f"{root}/batches"
     if batches.is_committed(spark, log, name):
         return
-    rows = charted_rows(batch)
     late = F.coalesce(F.col("received_at") >= closing_moment(month_start(), days), F.lit(False))
     run = batches.new_run_id()
-    batches.write_run(partial_summary(rows.where(~late), ["country", month_start().alias("month")],
+    # The latest arrival, of ignored rows too, is found while the late rows are written.
+    clock = Observation()
+    seen = batch.observe(clock, F.max("received_at").cast("string").alias("latest"))
+    batches.write_run(charted_rows(seen).where(late), f"{root}/dropped", run)
+    latest = F.lit(clock.get["latest"]).cast(batch.schema["received_at"].dataType)
+    batches.write_run(spark.range(0, 1, 1, 1).select(latest.alias("received_at")), f"{root}/clock", run)
+    batches.write_run(partial_summary(charted_rows(batch).where(~late),
+                                      ["country", month_start().alias("month")],
                                       "danceability", "name", "ingest_seq", count_rows=True),
                       f"{root}/summaries", run)
-    batches.write_run(rows.where(late), f"{root}/dropped", run)
-    batches.write_run(batch.agg(F.max("received_at").alias("received_at")), f"{root}/clock", run)
     batches.commit_batch(spark, log, name, run)
 
 
@@ -96,7 +100,9 @@ def closing_chart_report_stream(spark: SparkSession, source: str, root: str, che
     def process(batch: DataFrame, epoch_id: int) -> None:
         _size_shuffles(batch, spark)
         fold_arrivals(batch, root, f"{checkpoint}#{epoch_id}", days)
-        publish_closed(batch.sparkSession, root, days)
+        # The batch's session watches its queries for observed values, and would log an error for
+        # the report table that is missing at first.
+        publish_closed(spark, root, days)
 
     entries = _parquet_stream(spark, source, files_per_batch, schema)
     writer = entries.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -10,7 +10,11 @@ from chartlex.plans import report_history as rh
 from chartlex.plans.incremental import monthly_chart_report_upsert_job
 from chartlex.sources.schemas import CHART_ENTRIES
 from chartlex.sources.tables import read_table, scratch_path
-from chartlex.streaming.closing_report import closing_chart_report_stream, read_closed_report
+from chartlex.streaming.closing_report import (
+    closing_chart_report_stream,
+    fold_arrivals,
+    read_closed_report,
+)
 from tests.conftest import duck
 from tests.helpers import assert_same_rows, normalize
 
@@ -41,6 +45,25 @@ def test_days_are_applied_once_and_in_order(spark, sf0001):
     assert rh.report_states(spark, empty).count() == 0
 
 
+def test_arriving_rows_are_read_twice(spark, sf0001):
+    source, root, checkpoint = (scratch_path(spark, f"closing-{x}") for x in ("in", "out", "state"))
+    entries = read_table(spark, sf0001, "chart_entries")
+    entries.write.parquet(source)
+    query = closing_chart_report_stream(spark, source, root, checkpoint, schema=CHART_ENTRIES,
+                                        files_per_batch=None)
+    # Once for the late rows with the latest arrival, once for the summaries.
+    assert query.lastProgress.numInputRows == 2 * entries.count()
+    clock = spark.read.parquet(f"{root}/clock").select("received_at").collect()
+    assert clock == entries.agg({"received_at": "max"}).toDF("received_at").collect()
+
+
+def test_arrivals_of_no_rows_leave_the_clock_unset(spark, sf0001):
+    root = scratch_path(spark, "closing-none")
+    fold_arrivals(read_table(spark, sf0001, "chart_entries").limit(0), root, "none")
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/clock").select("received_at").collect()] == [(None,)]
+    assert spark.read.parquet(f"{root}/dropped").count() == spark.read.parquet(f"{root}/summaries").count() == 0
+
+
 # Made-up chart rows: (market, chart day, arrival, title, score).
 ARRIVALS = [
     ("US", "2024-01-31", "2024-02-01 08:00", "a", 0.5), ("US", "2024-01-02", "2024-03-16 23:59:59.999999", "b", 0.9),
